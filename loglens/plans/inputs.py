@@ -55,3 +55,47 @@ def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return once_per_line(raw.select("file_name", "byte_offset", "line"))
 
 
+
+
+# DuckDB SQL for the same inputs, used to check the jobs independently: it
+# splits strings where the Spark code matches patterns.  Each is a SELECT over the
+# raw tables registered as views under their table names.
+VISIBLE_LINES_SQL = r"""
+SELECT DISTINCT file_name, byte_offset, line FROM access_lines
+WHERE NOT regexp_matches(file_name, '(^|/)[_.][^/]*$')
+"""
+
+LOG_SQL = rf"""
+SELECT file_name, byte_offset, line,
+  CASE WHEN regexp_full_match(line, ' +') THEN NULL ELSE sp[1] END AS host,
+  req[1] AS method, req[2] AS path,
+  nullif(regexp_extract(line, '^[^\[\]]*\[([^\]:]+):[^\]]*\]', 1), '') AS log_date,
+  tail[1] AS status, tail[2] AS bytes_raw, coalesce(len(sp) >= 7, false) AS has_7_tokens,
+  CASE WHEN regexp_full_match(tail[2], '[+-]?[0-9]+') THEN TRY_CAST(tail[2] AS BIGINT) END AS bytes,
+  CASE WHEN regexp_full_match(bt, '[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}')
+       THEN try_strptime(substr(bt, 1, 20), '%d/%b/%Y:%H:%M:%S')
+            - to_minutes(CAST((CASE WHEN substr(bt, 22, 1) = '-' THEN -1 ELSE 1 END)
+                              * (CAST(substr(bt, 23, 2) AS INT) * 60 + CAST(substr(bt, 25, 2) AS INT)) AS BIGINT))
+  END AS event_time
+FROM (
+  SELECT *,
+    CASE WHEN q[2] IS NULL THEN NULL WHEN regexp_full_match(q[2], ' +') THEN [] ELSE string_split(rtrim(q[2], ' '), ' ') END AS req,
+    string_split(regexp_replace(q[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' ') AS tail,
+    CASE WHEN regexp_matches(line, '^[^\[\]]*\[[^\]]*\]') THEN regexp_extract(line, '^[^\[\]]*\[([^\]]*)\]', 1) END AS bt
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(line, ' +') THEN [] ELSE string_split(rtrim(line, ' '), ' ') END AS sp,
+      CASE WHEN regexp_full_match(line, '"+') THEN [] ELSE string_split(rtrim(line, '"'), '"') END AS q
+    FROM ({VISIBLE_LINES_SQL})
+  )
+)
+"""
+
+TIMED_LOG_SQL = f"""
+SELECT l.*, f.server FROM ({LOG_SQL}) l LEFT JOIN log_files f USING (file_name)
+"""
+
+CORPUS_LINES_SQL = r"""
+SELECT DISTINCT file_name, byte_offset, line FROM text_lines
+WHERE NOT regexp_matches(file_name, '(^|/)[_.][^/]*$')
+"""
