@@ -38,12 +38,13 @@ def control_trim(s: Column) -> Column:
 
 def base_name(path: Column) -> Column:
     """The part of a path after its last ``/``."""
-    return F.regexp_extract(path, "([^/]*)\\z", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def is_hidden_file(path: Column) -> Column:
     """True for files that file readers skip: base names starting with ``_`` or ``.``."""
-    return path.rlike("(?:^|/)[_.][^/]*\\z")
+    base = F.substring_index(path, "/", -1)
+    return base.startswith("_") | base.startswith(".")
 
 
 def strip_query(path: Column) -> Column:

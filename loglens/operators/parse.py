@@ -2,23 +2,55 @@
 
 Each field is cut out on its own, so a malformed line keeps whatever fields it
 has; the operators that consume the table decide which fields they require.
+
+Fields follow the split rules of line-oriented log tools: split on one literal
+character (space or ``"``), keep leading and inner empty tokens, drop trailing
+empty ones.  Rather than splitting whole lines into arrays (the user agent and
+long query strings would be cut into tokens nobody reads), every field is found
+with anchored, allocation-light expressions: ``substring_index`` and ``locate``
+walk to the delimiter they need and stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.logfields import (
-    event_time,
-    log_date,
-    quote_segments,
-    space_tokens,
-)
-from loglens.functions.text import control_trim, parse_int64, split_tokens, token
+from loglens.functions.logfields import event_time, log_date
+from loglens.functions.text import parse_int64
 
 LOG_FIELDS = ("host", "method", "path", "log_date", "status", "bytes_raw", "has_7_tokens", "bytes")
 
+# Characters up to U+0020, which a Java-style trim removes from both ends.
+_CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
+def _first_token(s: Column) -> Column:
+    """First space token with trailing empty tokens dropped: null for a string of only spaces."""
+    return F.when(~s.rlike("^ +\\z"), F.substring_index(s, " ", 1))
+
+
+def _second_token(s: Column) -> Column:
+    """Second space token, null unless some non-space character follows the first space."""
+    tok = F.substring_index(F.substring_index(s, " ", 2), " ", -1)
+    has_space = F.octet_length(F.substring_index(s, " ", 1)) < F.octet_length(s)
+    after = F.regexp_extract(s, "^[^ ]* (.*)", 1)
+    return F.when(has_space, F.when(tok != "", tok).when(after.rlike("[^ ]"), F.lit("")))
+
+
+def _quote_segment(line: Column, i: int) -> Column:
+    """Segment ``i`` (``1`` or ``2``) of the line split on ``"``, null when absent.
+
+    A segment is absent when the line has fewer than ``i`` quotes, or when it and
+    everything after it is empty (trailing empty segments are dropped).  The
+    common case is a non-empty segment, found by two byte-level searches; only
+    an empty one pays for the check of what follows.
+    """
+    seg = F.substring_index(F.substring_index(line, '"', i + 1), '"', -1)
+    enough_quotes = F.octet_length(F.substring_index(line, '"', i)) < F.octet_length(line)
+    after = F.regexp_extract(line, '^(?:[^"]*"){%d}(.*)' % (i + 1), 1)
+    return F.when(enough_quotes, F.when(seg != "", seg).when(after.rlike('[^"]'), F.lit("")))
+
 
 def parse_access_log(
     lines: DataFrame, col: str = "line", keep_line: bool = False, with_time: bool = False
@@ -30,10 +62,10 @@ def parse_access_log(
     * ``host``: first space token; ``''`` for an empty line or one starting with a
       space, null for a line of only spaces.
     * ``method``, ``path``: first and second space token of the request, the text
-      between the first and second ``"``.
+      between the first and second ``"`` (backslash escapes are not honoured).
     * ``log_date``: the logged day, ``dd/MMM/yyyy`` as written.
-    * ``status``, ``bytes_raw``: first and second space token of the trimmed text
-      after the request.
+    * ``status``, ``bytes_raw``: first and second space token of the text after
+      the request, trimmed of characters up to U+0020.
     * ``has_7_tokens``: the line has at least seven space tokens.
     * ``bytes``: ``bytes_raw`` as a signed 64-bit integer, null unless it is an
       optional sign plus ASCII digits within range.
@@ -42,34 +74,29 @@ def parse_access_log(
     """
     line = F.col(col)
     passthrough = [F.col(c) for c in lines.columns if c != col or keep_line]
-    # Split once per line; later projections read the arrays instead of re-splitting.
+    timed = ["event_time"] if with_time else []
+    # Stage the two quoted segments once; the fields below read them.
     staged = lines.select(
         *passthrough,
-        space_tokens(line).alias("_sp"),
-        quote_segments(line).alias("_q"),
+        _first_token(line).alias("host"),
+        _quote_segment(line, 1).alias("_request"),
+        F.btrim(_quote_segment(line, 2), F.lit(_CONTROL_AND_SPACE)).alias("_tail"),
         log_date(line).alias("log_date"),
+        F.coalesce(line.rlike("^(?:[^ ]* ){6} *[^ ]"), F.lit(False)).alias("has_7_tokens"),
         *([event_time(line).alias("event_time")] if with_time else []),
     )
-    timed = ["event_time"] if with_time else []
-    staged = staged.select(
-        *passthrough,
-        "_sp",
-        "log_date",
-        *timed,
-        split_tokens(token(F.col("_q"), 1), " ").alias("_req"),
-        split_tokens(control_trim(token(F.col("_q"), 2)), " ").alias("_tail"),
-    )
+    request, tail = F.col("_request"), F.col("_tail")
     typed = staged.select(
         *passthrough,
-        token(F.col("_sp"), 0).alias("host"),
-        token(F.col("_req"), 0).alias("method"),
-        token(F.col("_req"), 1).alias("path"),
+        "host",
+        _first_token(request).alias("method"),
+        _second_token(request).alias("path"),
         "log_date",
-        token(F.col("_tail"), 0).alias("status"),
-        token(F.col("_tail"), 1).alias("bytes_raw"),
-        F.coalesce(F.size("_sp") >= 7, F.lit(False)).alias("has_7_tokens"),
+        F.substring_index(tail, " ", 1).alias("status"),
+        F.when(F.locate(" ", tail) > 0, F.substring_index(F.substring_index(tail, " ", 2), " ", -1)).alias(
+            "bytes_raw"
+        ),
+        "has_7_tokens",
         *timed,
     )
-    typed = typed.withColumn("bytes", parse_int64(F.col("bytes_raw")))
-    order = [c for c in typed.columns if c not in LOG_FIELDS and c != "event_time"]
-    return typed.select(*order, *LOG_FIELDS, *timed)
+    return typed.withColumn("bytes", parse_int64(F.col("bytes_raw")))
