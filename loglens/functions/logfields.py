@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglens.functions.text import control_trim, split_tokens, token
 
 # English month abbreviations as written in log timestamps.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -22,14 +21,6 @@ _STRICT_DAY = f"^[0-9]{{2}}/(?:{_MONTH_ALT})/[0-9]{{4}}\\z"
 _STRICT_TIME = f"^[0-9]{{2}}/(?:{_MONTH_ALT})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\\z"
 
 
-def space_tokens(line: Column) -> Column:
-    return split_tokens(line, " ")
-
-
-def quote_segments(line: Column) -> Column:
-    return split_tokens(line, '"')
-
-
 def bracket_text(line: Column) -> Column:
     """Text between the first ``[`` and the first ``]``; null when ``]`` comes first or either is missing."""
     inner = F.regexp_extract_all(line, F.lit("^[^\\[\\]]*\\[([^\\]]*)\\]"), 1)
@@ -106,14 +97,30 @@ def status_class(status: Column) -> Column:
     )
 
 
+def quote_segment(line: Column, i: int) -> Column:
+    """Segment ``i`` (0-based) of the line split on ``"``, null when absent.
+
+    A segment is absent when the line has fewer than ``i`` quotes, or when it and
+    everything after it is empty (trailing empty segments are dropped).  The
+    common case, a non-empty segment, costs two byte-level searches; only an
+    empty one pays for the check of what follows.
+    """
+    seg = F.substring_index(F.substring_index(line, '"', i + 1), '"', -1)
+    if i == 0:
+        return F.when(~line.rlike('^"+\\z'), seg)
+    enough_quotes = F.octet_length(F.substring_index(line, '"', i)) < F.octet_length(line)
+    after = F.regexp_extract(line, '(?s)^(?:[^"]*"){%d}(.*)' % (i + 1), 1)
+    return F.when(enough_quotes, F.when(seg != "", seg).when(after.rlike('[^"]'), F.lit("")))
+
+
 def referrer(line: Column) -> Column:
     """Segment 3 of the line split on ``"``: the referrer of a Combined Log Format line."""
-    return token(quote_segments(line), 3)
+    return quote_segment(line, 3)
 
 
 def user_agent(line: Column) -> Column:
     """Segment 5 of the line split on ``"``: the user agent of a Combined Log Format line."""
-    return token(quote_segments(line), 5)
+    return quote_segment(line, 5)
 
 
 def url_host(url: Column) -> Column:
@@ -130,6 +137,3 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, "://[^/?]*(/[^?]*)?", 1)
 
 
-def tail_tokens(line: Column) -> Column:
-    """Space tokens of the trimmed text after the request (segment 2 of the quote split)."""
-    return split_tokens(control_trim(token(quote_segments(line), 2)), " ")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.logfields import event_time, log_date
+from loglens.functions.logfields import event_time, log_date, quote_segment
 from loglens.functions.text import parse_int64
 
 LOG_FIELDS = ("host", "method", "path", "log_date", "status", "bytes_raw", "has_7_tokens", "bytes")
@@ -38,20 +38,6 @@ def _second_token(s: Column) -> Column:
     return F.when(has_space, F.when(tok != "", tok).when(after.rlike("[^ ]"), F.lit("")))
 
 
-def _quote_segment(line: Column, i: int) -> Column:
-    """Segment ``i`` (``1`` or ``2``) of the line split on ``"``, null when absent.
-
-    A segment is absent when the line has fewer than ``i`` quotes, or when it and
-    everything after it is empty (trailing empty segments are dropped).  The
-    common case is a non-empty segment, found by two byte-level searches; only
-    an empty one pays for the check of what follows.
-    """
-    seg = F.substring_index(F.substring_index(line, '"', i + 1), '"', -1)
-    enough_quotes = F.octet_length(F.substring_index(line, '"', i)) < F.octet_length(line)
-    after = F.regexp_extract(line, '^(?:[^"]*"){%d}(.*)' % (i + 1), 1)
-    return F.when(enough_quotes, F.when(seg != "", seg).when(after.rlike('[^"]'), F.lit("")))
-
-
 def parse_access_log(
     lines: DataFrame, col: str = "line", keep_line: bool = False, with_time: bool = False
 ) -> DataFrame:
@@ -79,8 +65,8 @@ def parse_access_log(
     staged = lines.select(
         *passthrough,
         _first_token(line).alias("host"),
-        _quote_segment(line, 1).alias("_request"),
-        F.btrim(_quote_segment(line, 2), F.lit(_CONTROL_AND_SPACE)).alias("_tail"),
+        quote_segment(line, 1).alias("_request"),
+        F.btrim(quote_segment(line, 2), F.lit(_CONTROL_AND_SPACE)).alias("_tail"),
         log_date(line).alias("log_date"),
         F.coalesce(line.rlike("^(?:[^ ]* ){6} *[^ ]"), F.lit(False)).alias("has_7_tokens"),
         *([event_time(line).alias("event_time")] if with_time else []),

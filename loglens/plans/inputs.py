@@ -8,7 +8,7 @@ which can run to thousands of characters) cross its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import parse_access_log
@@ -22,27 +22,39 @@ def log(
     fields: list[str] | None = None,
     with_time: bool = False,
     keep_line: bool = False,
+    extra: dict[str, Column] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Typed log rows (``file_name``, ``byte_offset`` and ``fields``), one per delivered line.
 
     ``fields`` defaults to every parsed field (plus ``event_time`` with
-    ``with_time`` and the raw ``line`` with ``keep_line``).
+    ``with_time`` and the raw ``line`` with ``keep_line``).  ``extra`` adds columns
+    computed from the raw ``line`` before the de-duplication.  ``dedupe=False``
+    keeps redelivered copies, for jobs that only ask whether a value occurs.
     """
     raw = drop_hidden_files(tables.access_lines(spark, tables_dir))
-    parsed = parse_access_log(raw, keep_line=keep_line, with_time=with_time)
-    if fields is not None:
-        parsed = parsed.select(*LINE_KEY, *fields)
-    return once_per_line(parsed)
+    extra = extra or {}
+    parsed = parse_access_log(raw, keep_line=keep_line or bool(extra), with_time=with_time)
+    if fields is not None or extra:
+        base = list(fields) if fields is not None else [c for c in parsed.columns if c not in LINE_KEY]
+        if extra and not keep_line and "line" in base:
+            base.remove("line")
+        parsed = parsed.select(*LINE_KEY, *base, *[e.alias(n) for n, e in extra.items()])
+    return once_per_line(parsed) if dedupe else parsed
 
 
 def timed_log(
-    spark: SparkSession, tables_dir: str, fields: list[str] | None = None, keep_line: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    fields: list[str] | None = None,
+    keep_line: bool = False,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The log with ``server`` from the file listing (null if unlisted) and ``event_time``."""
     listing = tables.log_files(spark, tables_dir).select("file_name", "server")
     if fields is not None and "event_time" not in fields:
         fields = [*fields, "event_time"]
-    parsed = log(spark, tables_dir, fields, with_time=True, keep_line=keep_line)
+    parsed = log(spark, tables_dir, fields, with_time=True, keep_line=keep_line, extra=extra)
     # The listing has one row per delivered file, a size that grows with the
     # number of files rather than lines; Spark broadcasts it when its measured
     # size is under the broadcast threshold and shuffles otherwise.
