@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from loglens.plans import analytics, quality
+from loglens.plans import analytics, quality, sessions
 from oracle import assert_same, duck
 
 CASES = [
@@ -42,6 +42,10 @@ CASES = [
     (analytics.unknown_paths, analytics.UNKNOWN_PATHS_SQL),
     (analytics.pages_never_requested, analytics.PAGES_NEVER_REQUESTED_SQL),
     (analytics.size_mismatch_pages, analytics.SIZE_MISMATCH_SQL),
+    (sessions.sessionize_clients, sessions.SESSIONIZE_SQL),
+    (sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
+    (sessions.path_transitions, sessions.PATH_TRANSITIONS_SQL),
+    (sessions.landing_exit_pages, sessions.LANDING_EXIT_SQL),
 ]
 
 
