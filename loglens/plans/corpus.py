@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import ngrams
 from loglens.operators.ranking import top_k
-from loglens.plans.inputs import corpus_lines
+from loglens.plans.inputs import CORPUS_LINES_SQL, corpus_lines
 
 
 def char_ngram_occurrences(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
@@ -46,3 +46,38 @@ def ngram_line_stats(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFr
         F.sum(ngrams.gram_total(F.col("line"), n)).cast("bigint").alias("grams"),
         F.max(length).cast("int").alias("max_len"),
     )
+
+
+# DuckDB SQL stating what each job returns with its default parameters.
+def _grams_sql(n: int) -> str:
+    return f"""
+SELECT file_name, byte_offset, CAST(i AS INT) AS pos, substring(line, i, {n}) AS gram
+FROM (SELECT file_name, byte_offset, line, unnest(range(1, length(line) - {n} + 2)) AS i
+      FROM ({CORPUS_LINES_SQL}) WHERE length(line) >= {n})
+"""
+
+
+CHAR_NGRAM_OCCURRENCES_SQL = _grams_sql(2)
+
+TOP_NGRAMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, gram) AS INT) AS rank, gram, hits FROM (
+  SELECT gram, count(*) AS hits FROM ({_grams_sql(2)}) GROUP BY gram
+) QUALIFY rank <= 100
+"""
+
+NGRAM_COUNTS_PER_FILE_SQL = f"""
+SELECT file_name, gram, count(*) AS hits FROM ({_grams_sql(2)}) GROUP BY ALL
+"""
+
+NGRAM_COUNTS_MULTI_N_SQL = f"""
+SELECT 1 AS n, gram, count(*) AS hits FROM ({_grams_sql(1)}) GROUP BY gram
+UNION ALL SELECT 2, gram, count(*) FROM ({_grams_sql(2)}) GROUP BY gram
+UNION ALL SELECT 3, gram, count(*) FROM ({_grams_sql(3)}) GROUP BY gram
+"""
+
+NGRAM_LINE_STATS_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE regexp_full_match(line, '[\\t ]*')) AS blank,
+  CAST(sum(length(line)) AS BIGINT) AS code_points, CAST(sum(greatest(length(line) - 1, 0)) AS BIGINT) AS grams,
+  CAST(max(length(line)) AS INT) AS max_len
+FROM ({CORPUS_LINES_SQL}) GROUP BY file_name
+"""
