@@ -35,14 +35,32 @@ def log(
     raw = drop_hidden_files(tables.access_lines(spark, tables_dir))
     extra = extra or {}
     parsed = parse_access_log(raw, keep_line=keep_line or bool(extra), with_time=with_time)
-    if fields is not None or extra:
-        base = list(fields) if fields is not None else [c for c in parsed.columns if c not in LINE_KEY]
-        if extra and not keep_line and "line" in base:
-            base.remove("line")
-        parsed = parsed.select(*LINE_KEY, *base, *[e.alias(n) for n, e in extra.items()])
+    base = list(fields) if fields is not None else [c for c in parsed.columns if c not in LINE_KEY]
+    if extra and not keep_line and "line" in base:
+        base.remove("line")
+    parsed = parsed.select(*LINE_KEY, *base, *[e.alias(n) for n, e in extra.items()])
+    parsed = computed_once(parsed, list(LINE_KEY))
     return once_per_line(parsed) if dedupe else parsed
 
 
+def computed_once(df: DataFrame, plain: list[str]) -> DataFrame:
+    """Compute every column of ``df`` except ``plain`` exactly once per row.
+
+    Catalyst pushes a filter on a computed field below the projection that
+    computes it by substituting the expression, so a job filtering on ``path``
+    would extract the path twice per line, and a nested field (the path is cut
+    out of the request, itself cut out of the line) many times over.  Wrapping
+    the computed fields in a one-element ``explode`` stops that: filters on them
+    stay above the generator, while filters on the ``plain`` columns (file
+    names) still reach the scan.
+    """
+    computed = [c for c in df.columns if c not in plain]
+    if not computed:
+        return df
+    packed = df.select(*plain, F.explode(F.array(F.struct(*computed))).alias("_fields"))
+    return packed.select(*plain, *[F.col("_fields").getField(c).alias(c) for c in computed])
+
+
 def timed_log(
     spark: SparkSession,
     tables_dir: str,
