@@ -5,10 +5,10 @@ A session is ordered per client, but one client (a crawler, a proxy) can send a
 large share of all requests, so windows partitioned by client alone would put
 that share into one task.  Rows are instead windowed by (client, time bucket):
 each bucket is bounded by the client's request rate times the bucket length.
-What crosses bucket borders (the previous request's time, the running row count
-and the latest session start) is carried by small per-bucket summaries, which
-are windowed per client: one row per active bucket, bounded by the log's time
-span rather than by its number of lines.
+What crosses bucket borders (the previous request's time and fields, the
+running row count and the latest session start) is carried by small per-bucket
+summaries, which are windowed per client: one row per active bucket, bounded by
+the log's time span rather than by its number of lines.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.sources.scratch import checkpoint_root
+
 ORDER = ("_ts", "file_name", "byte_offset")
 
 
@@ -25,7 +27,11 @@ def _bucketed(rows: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def sessionize(
-    rows: DataFrame, gap_minutes: float = 30, bucket_seconds: int = 60, keep: list[str] | None = None
+    rows: DataFrame,
+    gap_minutes: float = 30,
+    bucket_seconds: int = 60,
+    keep: list[str] | None = None,
+    previous: list[str] | None = None,
 ) -> DataFrame:
     """Assign every request to a session of its client.
 
@@ -34,53 +40,76 @@ def sessionize(
     starts at the first row and wherever the time since the previous row exceeds
     ``gap_minutes``.  Returns file_name, byte_offset, host, event_time, the
     ``keep`` columns, ``session_start`` (event_time of the session's first row),
-    ``seq`` (1-based position in the session) and ``is_start``.
+    ``seq`` (1-based position in the session), ``is_start`` and, for each column
+    in ``previous``, ``prev_<column>``: its value on the client's previous row.
+
+    Rows cross the shuffle once, into (host, bucket) partitions.  The windowed
+    rows are checkpointed there, keeping that partitioning, so the per-bucket
+    summary and the final join read them back without another shuffle.
     """
     keep = list(keep or [])
+    previous = list(previous or [])
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    rows = _bucketed(rows.select("host", "event_time", "file_name", "byte_offset", *keep), bucket_seconds)
+    cols = ["host", "event_time", "file_name", "byte_offset", *keep]
+    rows = _bucketed(rows.select(*cols), bucket_seconds)
     in_bucket = Window.partitionBy("host", "_b").orderBy(*ORDER)
-    before = Window.partitionBy("host").orderBy("_b")
-    earlier_buckets = before.rowsBetween(Window.unboundedPreceding, -1)
+    prev_struct = F.struct(*previous) if previous else F.lit(None)
 
-    # Pass 1: neighbours inside the bucket, and per-bucket size and last time.
+    # Pass 1, within each bucket: position, and starts caused by a gap inside the bucket.
     local = rows.select(
         "*",
-        F.lag("_ts").over(in_bucket).alias("_prev_in"),
         F.row_number().over(in_bucket).alias("_li"),
+        F.lag("_ts").over(in_bucket).alias("_prev_in"),
+        F.lag(prev_struct).over(in_bucket).alias("_prev_row_in"),
+    ).withColumn("_gap_start", F.col("_prev_in").isNotNull() & (F.col("_ts") - F.col("_prev_in") > F.lit(gap_us)))
+    local = _checkpointed(local)
+
+    # Per bucket: its size, first and last time, latest in-bucket start and last row.
+    per_bucket = local.groupBy("host", "_b").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_ts").alias("_first"),
+        F.max("_ts").alias("_last"),
+        F.max(F.when(F.col("_gap_start"), F.struct(F.col("_li").alias("li"), F.col("event_time").alias("t")))).alias(
+            "_gap_last"
+        ),
+        F.max_by(prev_struct, F.struct(*ORDER)).alias("_last_row"),
     )
-    per_bucket = local.groupBy("host", "_b").agg(F.max("_ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
-    carry = per_bucket.select(
-        "host",
-        "_b",
-        F.lag("_last").over(before).alias("_prev_bucket_last"),
-        F.coalesce(F.sum("_n").over(earlier_buckets), F.lit(0)).alias("_before"),
+    before = Window.partitionBy("host").orderBy("_b")
+    prior = before.rowsBetween(Window.unboundedPreceding, -1)
+    summary = per_bucket.select(
+        "*",
+        F.lag("_last").over(before).alias("_prev_last"),
+        F.lag("_last_row").over(before).alias("_prev_bucket_row"),
+        F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_before"),
     )
-    # Pass 2: session starts and each row's position among its client's rows.
-    flagged = local.join(carry, ["host", "_b"]).select(
-        *rows.columns,
-        (F.col("_before") + F.col("_li")).alias("_g"),
-        F.coalesce("_prev_in", "_prev_bucket_last").alias("_prev"),
+    first_starts = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > F.lit(gap_us))
+    summary = summary.withColumn("_first_starts", first_starts)
+    last_start = F.when(
+        F.col("_gap_last").isNotNull(),
+        F.struct((F.col("_before") + F.col("_gap_last.li")).alias("g"), F.col("_gap_last.t").alias("t")),
+    ).when(
+        F.col("_first_starts"),
+        F.struct((F.col("_before") + 1).alias("g"), F.timestamp_micros("_first").alias("t")),
     )
-    flagged = flagged.withColumn(
-        "is_start", F.col("_prev").isNull() | (F.col("_ts") - F.col("_prev") > F.lit(gap_us))
+    summary = summary.withColumn("_bucket_start", last_start).select(
+        "host",
+        "_b",
+        "_before",
+        "_first_starts",
+        "_prev_bucket_row",
+        F.last("_bucket_start", ignorenulls=True).over(prior).alias("_start_before"),
     )
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+
+    # Pass 2: each row's session start is the latest start at or before it.
+    joined = local.join(summary, ["host", "_b"])
+    is_start = F.when(F.col("_li") == 1, F.col("_first_starts")).otherwise(F.col("_gap_start"))
+    g = F.col("_before") + F.col("_li")
+    flagged = joined.withColumn("is_start", is_start).withColumn("_g", g)
     started = F.when(F.col("is_start"), F.struct(F.col("_g").alias("g"), F.col("event_time").alias("t")))
-    with_local = flagged.withColumn("_start_in", F.last(started, ignorenulls=True).over(upto))
-    # Pass 3: rows before the first start of their bucket continue a session
-    # begun in an earlier bucket, the latest start of the earlier buckets.
-    bucket_starts = flagged.groupBy("host", "_b").agg(
-        F.max(F.when(F.col("is_start"), F.struct(F.col("_g").alias("g"), F.col("event_time").alias("t")))).alias(
-            "_last_start"
-        )
-    )
-    start_carry = bucket_starts.select(
-        "host", "_b", F.last("_last_start", ignorenulls=True).over(earlier_buckets).alias("_start_before")
-    )
-    joined = with_local.join(start_carry, ["host", "_b"])
-    start = F.coalesce("_start_in", "_start_before")
-    return joined.select(
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    start = F.coalesce(F.last(started, ignorenulls=True).over(upto), F.col("_start_before"))
+    prev_row = F.coalesce("_prev_row_in", "_prev_bucket_row")
+    return flagged.select(
         "file_name",
         "byte_offset",
         "host",
@@ -89,9 +118,15 @@ def sessionize(
         start.getField("t").alias("session_start"),
         (F.col("_g") - start.getField("g") + 1).cast("int").alias("seq"),
         "is_start",
+        *[prev_row.getField(c).alias(f"prev_{c}") for c in previous],
     )
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _order_key():
     return F.struct(F.unix_micros("event_time"), F.col("file_name"), F.col("byte_offset"))
 
@@ -117,24 +152,13 @@ def session_summaries(sessions: DataFrame) -> DataFrame:
 def transitions(rows: DataFrame, gap_minutes: float = 30, bucket_seconds: int = 60) -> DataFrame:
     """(from_path, to_path, transitions, sessions) for consecutive requests in one session.
 
-    Both paths must be non-null; query strings are removed.  The previous row's
-    path comes from the same bucket or, for a bucket's first row, from the last
-    row of the client's previous bucket.
+    Both paths must be non-null; query strings are removed.
     """
-    sessions = sessionize(rows, gap_minutes, bucket_seconds, keep=["path"])
-    sessions = _bucketed(sessions, bucket_seconds)
-    in_bucket = Window.partitionBy("host", "_b").orderBy(*ORDER)
-    local = sessions.withColumn("_prev_path_in", F.lag(F.struct("path")).over(in_bucket))
-    per_bucket = sessions.groupBy("host", "_b").agg(F.max_by(F.struct("path"), F.struct(*ORDER)).alias("_last_path"))
-    carry = per_bucket.select(
-        "host", "_b", F.lag("_last_path").over(Window.partitionBy("host").orderBy("_b")).alias("_prev_bucket_path")
-    )
-    joined = local.join(carry, ["host", "_b"])
-    prev = F.coalesce("_prev_path_in", "_prev_bucket_path").getField("path")
-    pairs = joined.where(~F.col("is_start")).select(
+    sessions = sessionize(rows, gap_minutes, bucket_seconds, keep=["path"], previous=["path"])
+    pairs = sessions.where(~F.col("is_start")).select(
         "host",
         "session_start",
-        F.substring_index(prev, "?", 1).alias("from_path"),
+        F.substring_index(F.col("prev_path"), "?", 1).alias("from_path"),
         F.substring_index(F.col("path"), "?", 1).alias("to_path"),
     )
     pairs = pairs.where(F.col("from_path").isNotNull() & F.col("to_path").isNotNull())
