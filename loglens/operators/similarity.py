@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k_per_group
+from loglens.sources.scratch import checkpoint_root
 
 _OUT_SCHEMA = "doc string, other string, similarity double"
 _TERM_CHUNK = 4096
@@ -74,8 +75,12 @@ def top_similar(profiles: DataFrame, k: int = 5, block_size: int = 256) -> DataF
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and block_size must be at least 1")
-    vectors = profiles.where(F.col("weight") > 0).groupBy("doc").agg(
-        F.collect_list(F.struct("term", "weight")).alias("vec")
+    checkpoint_root(profiles.sparkSession)
+    vectors = (
+        profiles.where(F.col("weight") > 0)
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("term", "weight")).alias("vec"))
+        .checkpoint(eager=True)
     )
     n_docs = vectors.count()
     blocks = max(1, math.ceil(n_docs / block_size))

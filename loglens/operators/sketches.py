@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k, top_k_per_group
+from loglens.sources.scratch import checkpoint_root
 
 _SUMMARY_SCHEMA = "item string, count long"
 
@@ -59,7 +60,11 @@ def frequent_items(df: DataFrame, col: str, capacity: int) -> tuple[DataFrame, i
     parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _partition_summary(col, capacity), _SUMMARY_SCHEMA
     )
-    merged = parts.groupBy("item").agg(F.sum("count").alias("count"))
+    # Partition summaries merged and checkpointed: at most (partitions x capacity)
+    # rows, read back by the total, the cut and the estimates without another
+    # pass over the input.
+    checkpoint_root(df.sparkSession)
+    merged = parts.groupBy("item").agg(F.sum("count").alias("count")).checkpoint(eager=True)
     totals = merged.where(F.col("item").isNull()).select("count").collect()
     n = int(totals[0][0]) if totals and totals[0][0] is not None else 0
     combined = merged.where(F.col("item").isNotNull())
