@@ -2,28 +2,29 @@
 
 The store is a folder with two tables:
 
-* ``profile/version=N``: the whole profile after the N-th merge, keyed by host
-  (hits, total_bytes, first_day, last_day, days);
-* ``commits``: one row per merged day with the version that merged it.
+* ``profile/<version>-<id>``: the whole profile after a merge, keyed by host
+  (hits, total_bytes, first_day, last_day, days), in a folder of its own;
+* ``commits``: one row per merged day with the version and folder that merged it.
 
 A merge reads the latest committed version, folds in the days of the batch
-that no commit has recorded yet, writes version N+1 and only then records its
-days in ``commits``.  A day merged before is therefore skipped, whatever the
-order of batches, and a merge stopped before its commit leaves an uncommitted
-version folder that the next merge overwrites.  One writer at a time is
-assumed.
+that no commit has recorded yet, writes the next version to a new folder and
+only then records its days in ``commits``.  A day merged before is therefore
+skipped, whatever the order of batches; a merge stopped before its commit
+leaves a folder that no commit names and no reader opens.  Nothing is ever
+overwritten.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 PROFILE_COLUMNS = ("host", "hits", "total_bytes", "first_day", "last_day", "days")
-_COMMITS_SCHEMA = "version int, day date"
+_COMMITS_SCHEMA = "version int, folder string, day date"
 _PROFILE_SCHEMA = "host string, hits bigint, total_bytes bigint, first_day date, last_day date, days bigint"
 
 
@@ -34,18 +35,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _latest_version(commits: DataFrame) -> int:
-    row = commits.agg(F.max("version")).collect()[0][0]
-    return int(row) if row is not None else 0
+def _latest(commits: DataFrame) -> tuple[int, str | None]:
+    row = commits.agg(F.max_by(F.struct("version", "folder"), "version").alias("v")).collect()[0][0]
+    return (int(row["version"]), row["folder"]) if row is not None else (0, None)
 
 
 def current_profile(spark: SparkSession, store_dir: str) -> DataFrame:
     """The profile as of the latest committed merge (empty before the first)."""
     commits = _read_or_empty(spark, os.path.join(store_dir, "commits"), _COMMITS_SCHEMA)
-    version = _latest_version(commits)
+    version, folder = _latest(commits)
     if version == 0:
         return spark.createDataFrame([], _PROFILE_SCHEMA)
-    return spark.read.schema(_PROFILE_SCHEMA).parquet(os.path.join(store_dir, "profile", f"version={version}"))
+    return spark.read.schema(_PROFILE_SCHEMA).parquet(os.path.join(store_dir, "profile", folder))
 
 
 def merge_daily_traffic(spark: SparkSession, store_dir: str, daily: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def merge_daily_traffic(spark: SparkSession, store_dir: str, daily: DataFrame) -
     """
     commits_path = os.path.join(store_dir, "commits")
     commits = _read_or_empty(spark, commits_path, _COMMITS_SCHEMA)
-    version = _latest_version(commits)
+    version, _ = _latest(commits)
     fresh_days = daily.select("day").distinct().join(commits.select("day"), "day", "left_anti")
     if fresh_days.limit(1).count() == 0:
         return current_profile(spark, store_dir)
@@ -80,9 +81,12 @@ def merge_daily_traffic(spark: SparkSession, store_dir: str, daily: DataFrame) -
         F.greatest("last_day", "b_last").alias("last_day"),
         (F.coalesce("days", F.lit(0)) + F.coalesce("b_days", F.lit(0))).alias("days"),
     )
-    target = os.path.join(store_dir, "profile", f"version={version + 1}")
-    merged.write.mode("overwrite").parquet(target)
-    fresh_days.select(F.lit(version + 1).alias("version"), "day").write.mode("append").parquet(commits_path)
+    folder = f"{version + 1:06d}-{uuid.uuid4().hex}"
+    target = os.path.join(store_dir, "profile", folder)
+    merged.write.mode("errorifexists").parquet(target)
+    fresh_days.select(F.lit(version + 1).alias("version"), F.lit(folder).alias("folder"), "day").write.mode(
+        "append"
+    ).parquet(commits_path)
     return spark.read.schema(_PROFILE_SCHEMA).parquet(target)
 
 
