@@ -64,6 +64,24 @@ def section_of_rows(log: DataFrame, pages: DataFrame) -> DataFrame:
     return rows.join(labels, "request_path")
 
 
+def section_daily_hits(log_with_day: DataFrame, pages: DataFrame) -> DataFrame:
+    """(section, day, hits): requests per catalogue section and day.
+
+    Rows are counted per (request path, day) before meeting the catalogue, so
+    the join sees one row per path and day however hot the path is.
+    """
+    per_path_day = with_request_path(log_with_day).groupBy("request_path", "day").agg(F.count(F.lit(1)).alias("n"))
+    catalogue = pages.select(F.col("path").alias("request_path"), "section", F.lit(True).alias("listed"))
+    section = (
+        F.when(F.col("listed").isNull(), "unknown").when(F.col("section").isNull(), "unassigned").otherwise(F.col("section"))
+    )
+    return (
+        per_path_day.join(catalogue, "request_path", "left")
+        .groupBy(section.alias("section"), "day")
+        .agg(F.sum("n").cast("bigint").alias("hits"))
+    )
+
+
 def unlisted_paths(log: DataFrame, pages: DataFrame) -> DataFrame:
     """(path, hits, clients, not_found) for request paths not in the catalogue."""
     per_path = with_request_path(log).groupBy("request_path").agg(

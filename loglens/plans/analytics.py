@@ -47,9 +47,8 @@ def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_7day_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(section, day, hits, hits_7d): daily hits per section with a seven-day running sum."""
-    rows = timeseries.with_day(log(spark, tables_dir, ["path", "log_date", "bytes"]))
-    labelled = catalogue.section_of_rows(rows, tables.site_pages(spark, tables_dir))
-    daily = labelled.groupBy("section", "day").agg(F.count(F.lit(1)).alias("hits"))
+    rows = timeseries.with_day(log(spark, tables_dir, ["path", "log_date"]))
+    daily = catalogue.section_daily_hits(rows, tables.site_pages(spark, tables_dir))
     return timeseries.rolling_hits(daily, "section", 7).select("section", "day", "hits", "hits_7d")
 
 
