@@ -37,12 +37,15 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, per_round: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000, per_round: int = 3
 ) -> DataFrame:
     """(node, rank) by power iteration until the L1 change of an iteration is below ``tol``.
 
     Teleportation is uniform and the rank of nodes without out-links is spread
-    uniformly over all nodes, so ranks sum to 1.
+    uniformly over all nodes, so ranks sum to 1.  Each iteration reads the
+    previous ranks twice (the link flow and the dangling mass), so an unrolled
+    plan doubles with every iteration; a round therefore holds only a few
+    iterations before its checkpoint.
     """
     edges = _checkpointed(edges.select("src", "dst"))
     nodes = _checkpointed(
