@@ -1,46 +1,15 @@
 """String column helpers with the semantics of line-oriented log tools.
 
-Log fields are cut out of raw lines the way a Java ``String.split`` based
-parser cuts them: splitting on one literal character, keeping leading and inner
-empty tokens, dropping trailing empty ones.  All helpers are built from Spark's
-own expressions so that they stay inside whole-stage code generation.
+All helpers are built from Spark's own expressions so that they stay inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_tokens(s: Column, sep: str) -> Column:
-    """Split ``s`` on the single character ``sep``, dropping trailing empty tokens.
-
-    ``''`` gives ``['']``; a string made only of separators gives ``[]``; null
-    stays null.  Leading and inner empty tokens are kept.
-    """
-    esc = re.escape(sep)
-    return F.when(s.rlike(f"^(?:{esc})+\\z"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(s, F.lit(f"(?:{esc})+\\z"), F.lit("")), esc)
-    )
-
-
-def token(tokens: Column, i: int) -> Column:
-    """The ``i``-th (0-based) element of an array, null when absent."""
-    return F.get(tokens, i)
-
-
-def control_trim(s: Column) -> Column:
-    """Trim characters up to U+0020 (spaces, tabs, NUL and other controls) at both ends."""
-    return F.regexp_replace(s, F.lit("^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"), F.lit(""))
-
-
-def base_name(path: Column) -> Column:
-    """The part of a path after its last ``/``."""
-    return F.substring_index(path, "/", -1)
-
-
 def is_hidden_file(path: Column) -> Column:
     """True for files that file readers skip: base names starting with ``_`` or ``.``."""
     base = F.substring_index(path, "/", -1)
@@ -49,7 +18,7 @@ def is_hidden_file(path: Column) -> Column:
 
 def strip_query(path: Column) -> Column:
     """The path up to its first ``?`` (the whole path when there is none)."""
-    return F.regexp_extract(path, "^([^?]*)", 1)
+    return F.substring_index(path, "?", 1)
 
 
 def is_ascii_int(s: Column) -> Column:
@@ -60,8 +29,3 @@ def is_ascii_int(s: Column) -> Column:
 def parse_int64(s: Column) -> Column:
     """``s`` as a signed 64-bit integer, null unless it is a sign plus ASCII digits in range."""
     return F.when(is_ascii_int(s), s.try_cast("bigint"))
-
-
-def code_points(s: Column) -> Column:
-    """Length in Unicode code points."""
-    return F.length(s)

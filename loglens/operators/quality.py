@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.logfields import calendar_day, file_day, is_status_code
+from loglens.functions.logfields import calendar_day, file_day
 from loglens.functions.text import is_hidden_file
 
 _WHITESPACE = " \t\n\r\f\x0b"
@@ -143,7 +143,3 @@ def current_labels(labels: DataFrame) -> DataFrame:
     return per_key.where(F.col("cur.label").isNotNull()).select(
         "host_key", "cur.label", "cur.labeled_at", "cur.label_id", "events"
     )
-
-
-def status_is(status_col, first: str):
-    return F.coalesce(is_status_code(status_col, first), F.lit(False))
