@@ -43,25 +43,16 @@ def section_traffic(log: DataFrame, pages: DataFrame) -> DataFrame:
 def section_of_rows(log: DataFrame, pages: DataFrame) -> DataFrame:
     """Each row with a path, with its ``section`` as in ``section_traffic``.
 
-    The distinct request paths are labelled first (a join the size of the path
-    set), and the labels then joined back to the rows; the second join is on a
-    key that can be hot, so Spark's adaptive skew handling may split it.
+    The catalogue is one row per page: Spark broadcasts it when its measured
+    size allows and otherwise shuffles both sides, splitting a hot path's
+    partition with adaptive skew handling.
     """
     rows = with_request_path(log)
     catalogue = pages.select(F.col("path").alias("request_path"), "section", F.lit(True).alias("listed"))
-    labels = (
-        rows.select("request_path")
-        .distinct()
-        .join(catalogue, "request_path", "left")
-        .select(
-            "request_path",
-            F.when(F.col("listed").isNull(), "unknown")
-            .when(F.col("section").isNull(), "unassigned")
-            .otherwise(F.col("section"))
-            .alias("section"),
-        )
+    section = (
+        F.when(F.col("listed").isNull(), "unknown").when(F.col("section").isNull(), "unassigned").otherwise(F.col("section"))
     )
-    return rows.join(labels, "request_path")
+    return rows.join(catalogue, "request_path", "left").withColumn("section", section).drop("listed")
 
 
 def section_daily_hits(log_with_day: DataFrame, pages: DataFrame) -> DataFrame:

@@ -73,11 +73,11 @@ def landing_lag(listing: DataFrame) -> DataFrame:
 
 def reconcile_listing(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """(file_name, kind): listed files without lines ('empty') and line files not listed ('unlisted')."""
-    delivered = lines.select("file_name").distinct()
-    listed = listing.select("file_name").distinct()
-    empty = listed.join(delivered, "file_name", "left_anti").withColumn("kind", F.lit("empty"))
-    unlisted = delivered.join(listed, "file_name", "left_anti").withColumn("kind", F.lit("unlisted"))
-    return empty.unionByName(unlisted)
+    delivered = lines.select("file_name").distinct().withColumn("delivered", F.lit(True))
+    listed = listing.select("file_name").distinct().withColumn("listed", F.lit(True))
+    both = delivered.join(listed, "file_name", "full_outer")
+    kind = F.when(F.col("delivered").isNull(), "empty").when(F.col("listed").isNull(), "unlisted")
+    return both.select("file_name", kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
 def unusable_sizes(log: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.logfields import calendar_day, is_status_code, status_class, utc_date, utc_floor
+from loglens.sources.scratch import checkpoint_root
 
 
 def _bytes_total(col: str = "bytes"):
@@ -87,8 +88,11 @@ def weekly_profile(log: DataFrame) -> DataFrame:
         F.hour("local_time").alias("hour"),
         F.to_date("local_time").alias("date"),
     )
-    per_slot = t.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("hits"))
-    per_weekday = t.groupBy("weekday").agg(F.countDistinct("date").alias("days"))
+    # One pass: counts per (weekday, hour, date), then both views of that small table.
+    checkpoint_root(log.sparkSession)
+    per_date = t.groupBy("weekday", "hour", "date").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    per_slot = per_date.groupBy("weekday", "hour").agg(F.sum("n").cast("bigint").alias("hits"))
+    per_weekday = per_date.groupBy("weekday").agg(F.countDistinct("date").alias("days"))
     # At most seven rows on the right: a bounded broadcast.
     return (
         per_slot.join(F.broadcast(per_weekday), "weekday")
@@ -110,6 +114,9 @@ def hour_anomalies(hourly: DataFrame, lookback_days: int = 28, z_limit: float =
     The dense hour range is generated from the observed bounds, so its size is
     the span of the log in hours, not its number of lines.
     """
+    # One row per hour of the log's span, read by both the bounds and the join.
+    checkpoint_root(hourly.sparkSession)
+    hourly = hourly.select("hour", "hits").checkpoint(eager=True)
     bounds = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     all_hours = bounds.select("lo", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     dense = all_hours.join(hourly.select("hour", "hits"), "hour", "left").select(
