@@ -55,12 +55,21 @@ def utc_offset(line: Column) -> Column:
 
 
 def local_time(line: Column) -> Column:
-    """The written date and time with the offset ignored, as a timestamp without time zone."""
+    """The written date and time with the offset ignored, as a timestamp without time zone.
+
+    Null unless the bracketed time is valid (see ``event_time``).  Built from the
+    written day plus a day-time interval, so no session time zone (and none of
+    its daylight-saving gaps) is involved.
+    """
     t = bracket_text(line)
-    return F.when(
-        t.rlike(_STRICT_TIME),
-        F.try_to_timestamp(F.substring(t, 1, 20), F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz"),
+    day = F.try_to_date(F.substring(t, 1, 11), LOG_DATE_FORMAT).cast("timestamp_ntz")
+    clock = F.make_dt_interval(
+        F.lit(0),
+        F.substring(t, 13, 2).cast("int"),
+        F.substring(t, 16, 2).cast("int"),
+        F.substring(t, 19, 2).cast("int"),
     )
+    return F.when(event_time(line).isNotNull(), day + clock)
 
 
 def calendar_day(log_date_col: Column) -> Column:
