@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logfields import local_time, referrer, user_agent
 from loglens.operators import breakdowns, catalogue, timeseries
-from loglens.plans.inputs import LOG_SQL, log
+from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log, timed_log
 from loglens.sources import tables
 
 # The site's own host name, excluded from external referrers and used to find internal links.
@@ -19,6 +19,20 @@ def hits_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.daily_hits(log(spark, tables_dir, ["host", "log_date", "bytes"]))
 
 
+def hits_per_server_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(server, day, hits, total_bytes, clients) per collecting server and valid logged day.
+
+    The server comes from the file listing (null for unlisted files): the daily
+    series operators compare across collectors.
+    """
+    rows = timeseries.with_day(timed_log(spark, tables_dir, ["host", "log_date", "bytes"]))
+    return rows.groupBy("server", "day").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.countDistinct("host").alias("clients"),
+    )
+
+
 def hits_per_hour_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(hour, hits, errors, total_bytes) per UTC hour."""
     return timeseries.hourly_hits_utc(log(spark, tables_dir, ["status", "bytes", "event_time"], with_time=True))
@@ -161,6 +175,11 @@ SELECT day, count(*) AS hits, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_b
 FROM ({_DAY_LOG_SQL}) WHERE day IS NOT NULL GROUP BY day
 """
 
+HITS_PER_SERVER_DAY_SQL = f"""
+SELECT server, day, count(*) AS hits, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes, count(DISTINCT host) AS clients
+FROM (SELECT *, {_DAY} AS day FROM ({TIMED_LOG_SQL})) WHERE day IS NOT NULL GROUP BY server, day
+"""
+
 HITS_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', event_time) AS hour, count(*) AS hits,
   count(*) FILTER (WHERE starts_with(status, '5') AND length(status) = 3) AS errors,

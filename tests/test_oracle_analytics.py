@@ -20,6 +20,7 @@ CASES = [
     (quality.current_client_labels, quality.CURRENT_LABELS_SQL),
     (analytics.hits_per_day, analytics.HITS_PER_DAY_SQL),
     (analytics.hits_per_hour_utc, analytics.HITS_PER_HOUR_SQL),
+    (analytics.hits_per_server_day, analytics.HITS_PER_SERVER_DAY_SQL),
     (analytics.status_class_per_day, analytics.STATUS_CLASS_SQL),
     (analytics.client_daily_traffic, analytics.CLIENT_DAILY_SQL),
     (analytics.bytes_per_day_status, analytics.BYTES_PER_DAY_STATUS_SQL),
