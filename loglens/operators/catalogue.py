@@ -8,10 +8,11 @@ paths cannot skew it; the join's size is the number of distinct request paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import strip_query
+from loglens.operators.ranking import kth_smallest
 
 
 def with_request_path(log: DataFrame) -> DataFrame:
@@ -93,28 +94,25 @@ def unrequested_pages(log: DataFrame, pages: DataFrame) -> DataFrame:
 def size_mismatches(log: DataFrame, pages: DataFrame) -> DataFrame:
     """(path, size_bytes, served, median_bytes, off_by_half) for catalogue pages served with status 200.
 
-    Sizes are counted per (path, size) first; the lower median is then found by a
-    running count over a path's distinct sizes, so memory follows the number of
-    distinct sizes of a page, not its number of requests.
+    Sizes are counted per (path, size) first.  Counts and the off-size share are
+    plain aggregates; the lower median (the size at position ceil(served / 2))
+    comes from a radix selection that never gathers one page's sizes in a task.
     """
     rows = with_request_path(log).where((F.col("status") == "200") & F.col("bytes").isNotNull())
     per_size = rows.groupBy("request_path", "bytes").agg(F.count(F.lit(1)).alias("n"))
     sized = pages.where(F.col("size_bytes").isNotNull()).select(F.col("path").alias("request_path"), "size_bytes")
     joined = per_size.join(sized, "request_path")
-    by_path = Window.partitionBy("request_path")
-    running = Window.partitionBy("request_path").orderBy("bytes").rowsBetween(Window.unboundedPreceding, 0)
     off = (2 * F.col("bytes") < F.col("size_bytes")) | (F.col("bytes") > 2 * F.col("size_bytes"))
-    stats = joined.select(
-        "request_path",
+    stats = joined.groupBy("request_path", "size_bytes").agg(
+        F.sum("n").cast("bigint").alias("served"),
+        F.coalesce(F.sum(F.when(off, F.col("n"))), F.lit(0)).cast("bigint").alias("off_by_half"),
+    )
+    targets = stats.select("request_path", F.ceil(F.col("served") / 2).alias("target"))
+    median = kth_smallest(joined, "request_path", "bytes", "n", targets, "target")
+    return stats.join(median, "request_path").select(
+        F.col("request_path").alias("path"),
         "size_bytes",
-        "bytes",
-        "n",
-        F.sum("n").over(by_path).alias("served"),
-        F.sum("n").over(running).alias("cum"),
-        F.when(off, F.col("n")).otherwise(F.lit(0)).alias("off_n"),
+        "served",
+        F.col("bytes").alias("median_bytes"),
+        "off_by_half",
     )
-    half = F.ceil(F.col("served") / 2)
-    return stats.groupBy("request_path", "size_bytes", "served").agg(
-        F.min(F.when(F.col("cum") >= half, F.col("bytes"))).alias("median_bytes"),
-        F.sum("off_n").cast("bigint").alias("off_by_half"),
-    ).select(F.col("request_path").alias("path"), "size_bytes", F.col("served").cast("bigint"), "median_bytes", "off_by_half")
