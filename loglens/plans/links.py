@@ -67,3 +67,14 @@ SELECT f AS file_name, CAST(row_number() OVER (PARTITION BY f ORDER BY similarit
   o AS other_file, similarity
 FROM s QUALIFY rank <= 5
 """
+
+PAGE_LINK_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT src, dst FROM ({INTERNAL_LINKS_SQL}) UNION SELECT dst, src FROM ({INTERNAL_LINKS_SQL})
+), reach(node, label) AS (
+  SELECT src, src FROM e
+  UNION
+  SELECT e.dst, reach.label FROM reach JOIN e ON e.src = reach.node
+)
+SELECT node AS path, min(label) AS component FROM reach GROUP BY node
+"""

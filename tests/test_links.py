@@ -69,6 +69,11 @@ def test_components_match_union_find(spark, warehouse):
     assert got == want
 
 
+def test_components_match_sql(spark, warehouse):
+    d, con = warehouse
+    assert_same(links.page_link_components(spark, d), con, links.PAGE_LINK_COMPONENTS_SQL)
+
+
 def test_similar_files_match_sql(spark, warehouse):
     d, con = warehouse
     assert_same(links.similar_files_by_ngrams(spark, d), con, links.SIMILAR_FILES_SQL)
