@@ -101,11 +101,10 @@ def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return once_per_line(raw.select("file_name", "byte_offset", "line"))
 
 
-
-
 # DuckDB SQL for the same inputs, used to check the jobs independently: it
-# splits strings where the Spark code matches patterns.  Each is a SELECT over the
-# raw tables registered as views under their table names.
+# splits whole lines into lists where the Spark code searches for single
+# delimiters.  Each is a SELECT over the raw tables registered as views under
+# their table names.
 VISIBLE_LINES_SQL = r"""
 SELECT DISTINCT file_name, byte_offset, line FROM access_lines
 WHERE NOT regexp_matches(file_name, '(^|/)[_.][^/]*$')
