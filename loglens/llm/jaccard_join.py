@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.blocks import text_blocks
+from loglens.llm.connected import connected
+from loglens.llm.id_filter import IdFilter
 from loglens.llm.shingles import ShingleSets, Similarity
 from loglens.llm.stored import stored
 from loglens.llm.words import mixed
-from loglens.operators.graph import components
 
 #: Shingles of a block of a cluster, unless one set alone is larger.
 BLOCK_SHINGLES = 400_000
@@ -63,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = described.drop("keys")
     clusters = _clusters(described)
     forest = _verified_links(rows, sets, clusters, shingle_words, similarity)
-    groups = components(forest).select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
+    groups = connected(forest).select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
     grouped = sets.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
     smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
@@ -73,18 +74,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def _clusters(described: DataFrame) -> DataFrame:
     """``fingerprint, cluster`` of the sets that share a prefix with a different set."""
     keys = described.select("fingerprint", F.explode("keys").alias("key"))
-    first = F.min("fingerprint").over(Window.partitionBy("key"))
-    met = keys.withColumn("first", first).where("first <> fingerprint")
-    meetings = met.groupBy(F.col("first").alias("src"), F.col("fingerprint").alias("dst")).agg(F.count("key").alias("shared"))
-    return stored(components(meetings).select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster")), "clusters")
+    shared = keys.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
+    meetings = keys.join(shared, "key").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
+    return stored(connected(meetings).select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster")), "clusters")
 
 
 def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, similarity: Similarity) -> DataFrame:
     """``src, dst``: links between sets that connect all linked sets of each cluster."""
     members = sets.join(clusters, "fingerprint").groupBy("cluster", "fingerprint", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    by_size = Window.partitionBy("cluster").orderBy("n_shingles", "fingerprint")
-    before = F.sum("n_shingles").over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_shingles")
-    members = stored(members.withColumn("block", F.floor(before / BLOCK_SHINGLES)), "cluster_members")
+    # Sets of one size are spread over its share of the cluster by their hashes.
+    sizes = members.groupBy("cluster", "n_shingles").agg(F.sum("n_shingles").alias("total"))
+    up_to = F.sum("total").over(Window.partitionBy("cluster").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spread = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    place = F.col("up_to") - F.col("total") * (1 - spread)
+    members = members.join(sizes.withColumn("up_to", up_to), ["cluster", "n_shingles"])
+    members = stored(members.select("cluster", "fingerprint", "n_shingles", "doc_id", F.floor(place / BLOCK_SHINGLES).alias("block")), "cluster_members")
     # A block meets itself and each later one whose smallest set can link with its largest.
     blocks = members.groupBy("cluster", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     others = blocks.select("cluster", F.col("block").alias("other"), F.col("least").alias("other_least"))
@@ -94,15 +98,15 @@ def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shing
     meetings = blocks.join(others, "cluster").where(reach).select("cluster", F.col("block").alias("low"), F.col("other").alias("high"))
     sides = meetings.select("cluster", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
 
+    wanted = IdFilter.of(members.select("doc_id"))
+
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_blocks(batches):
+        for ids, texts in text_blocks(wanted.apply(batch) for batch in batches):
             found = ShingleSets.of_texts(texts, shingle_words)
             parts = [found.hashes[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:])]
             yield pa.RecordBatch.from_arrays([ids, pa.array(_fingerprints(found)), pa.array(parts, pa.binary())], ["doc_id", "fingerprint", "hashes"])
 
-    chosen = members.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id")).distinct()
-    texts = rows.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text").join(chosen, "doc_id", "left_semi")
-    hashes = texts.mapInArrow(to_sets, "doc_id long, fingerprint long, hashes binary")
+    hashes = rows.mapInArrow(to_sets, "doc_id long, fingerprint long, hashes binary").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "fingerprint", "hashes")
     known = members.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
     full = known.join(hashes, ["doc_id", "fingerprint"]).dropDuplicates(["cluster", "fingerprint"])
     dealt = full.join(sides, ["cluster", "block"]).select("cluster", "low", "high", "block", "fingerprint", "hashes")
