@@ -32,9 +32,12 @@ class IdFilter:
             bits[number * BITMAP_BITS // 8 :][: len(part)] = np.frombuffer(part, np.uint8)
         return cls(bits)
 
-    def apply(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The rows of ``batch`` whose first column, an id, may be wanted."""
+    def has(self, ids: np.ndarray) -> np.ndarray:
+        slot = ids % BITS
+        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+    def apply(self, batch: pa.RecordBatch, wanted: bool = True) -> pa.RecordBatch:
+        """The rows of ``batch`` whose first column, an id, may be wanted, or else all others."""
         ids = batch.column(0)
-        slot = ids.fill_null(0).to_numpy(zero_copy_only=False) % BITS
-        wanted = (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
-        return batch.filter(pa.array(wanted | ids.is_null().to_numpy(zero_copy_only=False)))
+        passes = self.has(ids.fill_null(0).to_numpy(zero_copy_only=False)) | ids.is_null().to_numpy(zero_copy_only=False)
+        return batch.filter(pa.array(passes == wanted))

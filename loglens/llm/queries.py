@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import chunked_bpe, exact_dedup, jaccard_join, language_id, packing, pii, quality_rules, secrets, token_counts
+from loglens.llm import chunked_bpe, exact_dedup, jaccard_join, language_id, packing, pii, quality_rules, repeated_passages, secrets, token_counts
 from loglens.sources.tables import read_table
 
 
@@ -65,3 +65,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where credentials and other secrets stand in each document."""
     return secrets.secrets(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the 13-word runs that an earlier one has: word counts and the digest of what is left."""
+    kept = repeated_passages.without_repeated_passages(read_table(spark, tables_dir, "documents"), length=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
