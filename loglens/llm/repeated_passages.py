@@ -22,17 +22,18 @@ from loglens.llm.blocks import text_blocks
 from loglens.llm.fm_index import FMIndex
 from loglens.llm.id_filter import IdFilter
 from loglens.llm.stored import stored
-from loglens.llm.words import Words, windows
+from loglens.llm.words import RangeHashes, Words, windows
 
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 7
 #: Words of the surroundings that one index holds, unless those of a single anchor are more.
 INDEX_WORDS = 1_500_000
 #: Stands for a missing ``doc_id``: such rows come after all others.
 LAST = 2**63 - 1
 
 
-def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word and hash of each text's anchors, and all words' hashes."""
+def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's anchors, the words from the first to behind the last run that each one
+    stands for, and all words' hashes."""
     hashes = words.hashes(words.starts, words.ends)
     at, value = windows(hashes, words.doc, ANCHOR_WORDS)
     ranked = np.zeros(len(hashes), np.uint64)
@@ -42,8 +43,9 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     for k in range(1, length - ANCHOR_WORDS + 1):
         smaller = ranked[runs + k] < least
         best[smaller], least[smaller] = runs[smaller] + k, ranked[runs + k][smaller]
-    best = np.unique(best)
-    return best, ranked[best].view(np.int64), hashes
+    first = np.flatnonzero(np.r_[True, best[1:] != best[:-1]][: len(best)])
+    last = np.r_[first[1:], len(runs)][: len(first)] - 1
+    return ranked[best[first]].view(np.int64), runs[first], runs[last] + length, hashes
 
 
 def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -51,36 +53,41 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
 
     A document can have several rows.  A missing ``doc_id`` (in and out) is ``LAST``.
     """
-    reach = length - ANCHOR_WORDS
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
             words = Words(texts)
-            at, keys, _ = _anchors(words, length)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), ids.take(pa.array(words.doc[at]))], ["key", "doc_id"])
+            keys, begin, _, _ = _anchors(words, length)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), ids.take(pa.array(words.doc[begin]))], ["key", "doc_id"])
 
     keys = rows.mapInArrow(anchors, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = IdFilter.of(keys.where("first < last").select("key"))
 
-    def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_blocks(batches):
-            words = Words(texts)
-            at, keys, hashes = _anchors(words, length)
-            wanted = shared.has(keys)
-            at, keys = at[wanted], keys[wanted]
-            doc = words.doc[at]
-            begin, end = np.maximum(at - reach, words.first[doc]), np.minimum(at + length, words.first[doc + 1])
-            short = (hashes >> np.uint64(32)).astype("<u4").tobytes()
-            parts = [short[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), ids.take(pa.array(doc)), pa.array(begin - words.first[doc]), pa.array(parts, pa.binary())],
-                ["key", "doc_id", "start", "words"],
-            )
-
-    around = stored(rows.mapInArrow(surroundings, "key long, doc_id long, start long, words binary"), "surroundings")
-    around = around.withColumn("part", F.xxhash64("key", "words"))
-    distinct = around.groupBy("key", "part", "words").agg(F.min("doc_id").alias("first"))
+    def surroundings(with_words: bool):
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, texts in text_blocks(batches):
+                words = Words(texts)
+                keys, begin, end, hashes = _anchors(words, length)
+                wanted = shared.has(keys)
+                keys, begin, end = keys[wanted], begin[wanted], end[wanted]
+                doc = words.doc[begin]
+                part = RangeHashes(hashes)(begin, end).view(np.int64)
+                columns = {"part": pa.array(part), "doc_id": ids.take(pa.array(doc))}
+                if with_words:
+                    short = (hashes >> np.uint64(32)).astype("<u4").tobytes()
+                    parts = [short[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist())]
+                    columns |= {"key": pa.array(keys), "words": pa.array(parts, pa.binary())}
+                else:
+                    columns["start"] = pa.array(begin - words.first[doc])
+                yield pa.RecordBatch.from_pydict(columns)
+
+        return find
+
+    # Reading the texts again costs less than keeping the surroundings of all anchors.
+    around = rows.mapInArrow(surroundings(False), "part long, doc_id long, start long")
+    in_words = rows.mapInArrow(surroundings(True), "part long, doc_id long, key long, words binary")
+    distinct = in_words.groupBy("key", "part", "words").agg(F.min("doc_id").alias("first"))
     sharded = distinct.repartition("key").sortWithinPartitions("key").select("key", "part", "first", "words")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ class Words:
         self.starts, self.ends = edge[::2], edge[1::2]
         self.doc = np.searchsorted(self.doc_ends, self.starts)
         self.first = np.searchsorted(self.starts, np.r_[self.doc_starts, len(self.data)])
-        self._sums: np.ndarray | None = None
+        self._ranges: RangeHashes | None = None
 
     def counts(self) -> np.ndarray:
         """Words of each text."""
@@ -48,16 +48,27 @@ class Words:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, data: np.ndarray | None = None) -> np.ndarray:
         """64-bit hashes of the byte ranges, equal for equal bytes in any text."""
-        if self._sums is None or data is not None:
-            data = self.data if data is None else data
-            up = np.full(len(data) + 1, _BASE, _U)
-            up[0] = 1
-            np.multiply.accumulate(up, out=up)
-            self._sums = np.r_[_U(0), np.cumsum((data.astype(_U) + _U(1)) * up[:-1], dtype=_U)]
-            down = np.full(len(data) + 1, _INVERSE, _U)
-            down[0] = 1
-            self._down = np.multiply.accumulate(down, out=down)
-        value = (self._sums[ends] - self._sums[starts]) * self._down[starts]
+        if data is not None:
+            return RangeHashes(data)(starts, ends)
+        if self._ranges is None:
+            self._ranges = RangeHashes(self.data)
+        return self._ranges(starts, ends)
+
+
+class RangeHashes:
+    """Hashes of any ranges of ``values``, from running sums: equal ranges have equal hashes."""
+
+    def __init__(self, values: np.ndarray):
+        up = np.full(len(values) + 1, _BASE, _U)
+        up[0] = 1
+        np.multiply.accumulate(up, out=up)
+        self.sums = np.r_[_U(0), np.cumsum((values.astype(_U) + _U(1)) * up[:-1], dtype=_U)]
+        self.down = np.full(len(values) + 1, _INVERSE, _U)
+        self.down[0] = 1
+        np.multiply.accumulate(self.down, out=self.down)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        value = (self.sums[ends] - self.sums[starts]) * self.down[starts]
         return mixed(value ^ mixed((ends - starts).astype(_U)))
 
 
