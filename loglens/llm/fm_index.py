@@ -49,15 +49,14 @@ class FMIndex:
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(np.r_[0, sorted_keys[1:] != sorted_keys[:-1]])
 
-    def _rank(self, symbol: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """How often each symbol stands before the first ``end`` suffixes."""
-        start = np.zeros_like(end)
+    def _before(self, symbol: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+        """How often each symbol stands before the first ``end`` suffixes, for each of ``ends``."""
+        places = [np.zeros_like(symbol), *ends]
         for level, (bits, zeros) in enumerate(self.levels):
             one = (symbol >> (len(self.levels) - 1 - level)) & 1 > 0
-            ones_start, ones_end = bits.ones(start), bits.ones(end)
-            start = np.where(one, zeros + ones_start, start - ones_start)
-            end = np.where(one, zeros + ones_end, end - ones_end)
-        return end - start
+            counts = [bits.ones(place) for place in places]
+            places = [np.where(one, zeros + ones, place - ones) for place, ones in zip(places, counts)]
+        return [place - places[0] for place in places[1:]]
 
     def find(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The range of suffixes that begin with ``text[start : start + length]``, for each start."""
@@ -65,5 +64,5 @@ class FMIndex:
         low, high = self.first[symbol], self.first[symbol + 1]
         for k in range(length - 2, -1, -1):
             symbol = text[starts + k]
-            low, high = self.first[symbol] + self._rank(symbol, low), self.first[symbol] + self._rank(symbol, high)
+            low, high = (self.first[symbol] + n for n in self._before(symbol, low, high))
         return low, high

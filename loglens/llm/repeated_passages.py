@@ -131,13 +131,15 @@ def first_documents(texts: list[np.ndarray], first: np.ndarray, length: int) ->
     if not len(owner):
         return owner, offset, np.zeros(0, np.int64)
     index = FMIndex(symbols, length)
-    low, high = index.find(symbols, bounds[owner] + offset, length)
+    starts = bounds[owner] + offset
+    _, run, same = np.unique(RangeHashes(symbols)(starts, starts + length), return_index=True, return_inverse=True)
+    low, high = index.find(symbols, starts[run], length)  # each distinct run once
     documents = np.r_[first[np.searchsorted(bounds, index.suffixes, "right") - 1], LAST]
     ranges, back = np.unique(low, return_inverse=True)
     ends = np.zeros(len(ranges), np.int64)
     ends[back] = high
     smallest = np.minimum.reduceat(documents, np.c_[ranges, ends].ravel())[::2]
-    return owner, offset, smallest[back]
+    return owner, offset, smallest[back][same]
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
