@@ -75,7 +75,14 @@ def _clusters(described: DataFrame) -> DataFrame:
     """``fingerprint, cluster`` of the sets that share a prefix with a different set."""
     keys = described.select("fingerprint", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
-    meetings = keys.join(shared, "key").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
+    shared = stored(shared.select("key", "first"), "shared_prefixes")
+    maybe = IdFilter.of(shared.select("key"))  # spares most prefixes, which only one set has, another shuffle
+
+    def met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(maybe.apply, batches)
+
+    meetings = keys.select("key", "fingerprint").mapInArrow(met, "key long, fingerprint long").join(shared, "key")
+    meetings = meetings.select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
     return stored(connected(meetings).select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster")), "clusters")
 
 
