@@ -30,11 +30,10 @@ def bracket_text(line: Column) -> Column:
 def log_date(line: Column) -> Column:
     """The logged day as written (``dd/MMM/yyyy``): bracket text up to its first ``:``.
 
-    Null when the brackets are missing or reversed, when there is no ``:``, or when
+    Null when the brackets are missing or reversed or there is no ``:``; empty when
     nothing precedes it.
     """
-    d = F.regexp_extract(line, "^[^\\[\\]]*\\[([^\\]:]+):[^\\]]*\\]", 1)
-    return F.when(d != "", d)
+    return F.get(F.regexp_extract_all(line, F.lit("^[^\\[\\]]*\\[([^\\]:]*):[^\\]]*\\]"), F.lit(1)), 0)
 
 
 def event_time(line: Column) -> Column:

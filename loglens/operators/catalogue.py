@@ -102,7 +102,8 @@ def size_mismatches(log: DataFrame, pages: DataFrame) -> DataFrame:
     per_size = rows.groupBy("request_path", "bytes").agg(F.count(F.lit(1)).alias("n"))
     sized = pages.where(F.col("size_bytes").isNotNull()).select(F.col("path").alias("request_path"), "size_bytes")
     joined = per_size.join(sized, "request_path")
-    off = (2 * F.col("bytes") < F.col("size_bytes")) | (F.col("bytes") > 2 * F.col("size_bytes"))
+    served, nominal = (F.col(c).cast("decimal(38,0)") for c in ("bytes", "size_bytes"))  # doubling a large size overflows 64 bits
+    off = (2 * served < nominal) | (served > 2 * nominal)
     stats = joined.groupBy("request_path", "size_bytes").agg(
         F.sum("n").cast("bigint").alias("served"),
         F.coalesce(F.sum(F.when(off, F.col("n"))), F.lit(0)).cast("bigint").alias("off_by_half"),

@@ -93,11 +93,11 @@ def pagerank(
         ranks = nxt
         done += steps
         if change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {done} iterations")
 
 
-def components(edges: DataFrame, max_iter: int = 1000, per_round: int = 4) -> DataFrame:
+def components(edges: DataFrame, per_round: int = 4) -> DataFrame:
     """(node, component): each node labelled with the smallest node of its undirected component.
 
     Labels propagate as minima along edges until no label changes.
@@ -119,15 +119,12 @@ def components(edges: DataFrame, max_iter: int = 1000, per_round: int = 4) -> Da
         )
         return lab.join(neighbour_min, "node", "left").select("node", F.least("label", "m").alias("label"))
 
-    done = 0
-    while done < max_iter:
+    changed = 1
+    while changed:
         prev = labels
         for _ in range(per_round - 1):
             prev = step(prev)
         nxt = _checkpointed(step(prev))
         changed = nxt.join(prev.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = nxt
-        done += per_round
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))

@@ -34,7 +34,7 @@ def _second_token(s: Column) -> Column:
     """Second space token, null unless some non-space character follows the first space."""
     tok = F.substring_index(F.substring_index(s, " ", 2), " ", -1)
     has_space = F.octet_length(F.substring_index(s, " ", 1)) < F.octet_length(s)
-    after = F.regexp_extract(s, "^[^ ]* (.*)", 1)
+    after = F.regexp_extract(s, "(?s)^[^ ]* (.*)", 1)
     return F.when(has_space, F.when(tok != "", tok).when(after.rlike("[^ ]"), F.lit("")))
 
 

@@ -32,7 +32,7 @@ def log(
     computed from the raw ``line`` before the de-duplication.  ``dedupe=False``
     keeps redelivered copies, for jobs that only ask whether a value occurs.
     """
-    raw = spread_small_input(drop_hidden_files(tables.access_lines(spark, tables_dir)), dedupe)
+    raw = drop_hidden_files(tables.access_lines(spark, tables_dir))
     extra = extra or {}
     parsed = parse_access_log(raw, keep_line=keep_line or bool(extra), with_time=with_time)
     base = list(fields) if fields is not None else [c for c in parsed.columns if c not in LINE_KEY]
@@ -43,22 +43,6 @@ def log(
     return once_per_line(parsed) if dedupe else parsed
 
 
-def spread_small_input(raw: DataFrame, by_key: bool = True) -> DataFrame:
-    """Spread raw lines over the cluster when the input has fewer splits than cores.
-
-    A large input has many splits and is parsed where it is read, and only the
-    parsed fields are shuffled.  An input of a few unsplittable files (one
-    Parquet row group each) would be parsed by a few tasks while the other
-    cores idle; such lines are hash-partitioned by their line key first, which
-    also places copies of a line together so the de-duplication that follows
-    needs no shuffle of its own.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    return raw.repartition(cores, *LINE_KEY) if by_key else raw.repartition(cores)
-
-
 def computed_once(df: DataFrame, plain: list[str]) -> DataFrame:
     """Compute every column of ``df`` except ``plain`` exactly once per row.
 
@@ -114,7 +98,7 @@ LOG_SQL = rf"""
 SELECT file_name, byte_offset, line,
   CASE WHEN regexp_full_match(line, ' +') THEN NULL ELSE sp[1] END AS host,
   req[1] AS method, req[2] AS path,
-  nullif(regexp_extract(line, '^[^\[\]]*\[([^\]:]+):[^\]]*\]', 1), '') AS log_date,
+  CASE WHEN regexp_matches(line, '^[^\[\]]*\[[^\]:]*:[^\]]*\]') THEN regexp_extract(line, '^[^\[\]]*\[([^\]:]*):[^\]]*\]', 1) END AS log_date,
   tail[1] AS status, tail[2] AS bytes_raw, coalesce(len(sp) >= 7, false) AS has_7_tokens,
   CASE WHEN regexp_full_match(tail[2], '[+-]?[0-9]+') THEN TRY_CAST(tail[2] AS BIGINT) END AS bytes,
   CASE WHEN regexp_full_match(bt, '[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}')

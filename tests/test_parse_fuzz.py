@@ -24,8 +24,9 @@ def expected(line):
     req = java_split(q[1], " ") if len(q) > 1 else []
     method = req[0] if len(req) > 0 else None
     path = req[1] if len(req) > 1 else None
-    m = re.match(r"^[^\[\]]*\[([^\]:]+):[^\]]*\]", line)
-    log_date = m.group(1) if m else None
+    start, end = line.find("["), line.find("]")
+    inside = line[start + 1 : end] if 0 <= start < end else ""
+    log_date = inside[: inside.find(":")] if ":" in inside else None
     if len(q) > 2:
         tail = java_split(q[2].strip("".join(chr(c) for c in range(0x21))), " ")
     else:
