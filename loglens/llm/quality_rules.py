@@ -25,16 +25,14 @@ CLASSES[np.frombuffer(b".,;:?'\"()-", np.uint8)] = 5
 CLASSES[0xC0:], N_CLASSES = 6, 7
 CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 COMMON_WORDS = 40
-#: A word's share of a block's words from which the block reports it as possibly common.
-BLOCK_SHARE = 0.001
 FEATURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, class_distance double, word_distance double"
 
 
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each language of ``docs`` (``text, lang``): class shares, hashes of its common words, their shares.
 
-    Counts cover all documents with a ``lang``; they are summed in the tasks, so that only classes and
-    words frequent in some block are shuffled.  The last word share is that of all other words.
+    Counts cover all words of all documents with a ``lang``; tasks sum them before the shuffle.  Only each
+    language's classes and ``COMMON_WORDS`` reach the driver.  The last word share is that of all other words.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,16 +40,14 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
             words = Words(texts)
             hashes = words.hashes(words.starts, words.ends).view(np.int64)
             names, code = np.unique(np.array(langs.to_pylist(), object).astype(str), return_inverse=True)
-            rows = []
             for k, lang in enumerate(names):
                 own = code == k
                 classes = sum(_classes(words, d) for d in np.flatnonzero(own))
-                rows += [(lang, "class", c, int(n)) for c, n in enumerate(classes)]
                 seen, n = np.unique(hashes[own[words.doc]], return_counts=True)
-                often = n >= BLOCK_SHARE * n.sum()
-                rows += [(lang, "word", int(h), int(c)) for h, c in zip(seen[often], n[often])]
-                rows.append((lang, "words", 0, int(n.sum())))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "kind", "key", "n"])
+                kinds = np.repeat(np.array(["class", "word", "words"], object), [N_CLASSES, len(seen), 1])
+                columns = [[lang] * len(kinds), kinds, np.r_[np.arange(N_CLASSES), seen, 0], np.r_[classes, n, n.sum()]]
+                types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "kind", "key", "n"])
 
     rows = docs.where("lang is not null").select("lang", F.col("text").cast("binary").alias("text"))
     totals = rows.mapInArrow(count, "lang string, kind string, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
