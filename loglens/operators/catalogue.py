@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import strip_query
 from loglens.operators.ranking import kth_smallest
+from loglens.sources.scratch import checkpoint_root
 
 
 def with_request_path(log: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def size_mismatches(log: DataFrame, pages: DataFrame) -> DataFrame:
     rows = with_request_path(log).where((F.col("status") == "200") & F.col("bytes").isNotNull())
     per_size = rows.groupBy("request_path", "bytes").agg(F.count(F.lit(1)).alias("n"))
     sized = pages.where(F.col("size_bytes").isNotNull()).select(F.col("path").alias("request_path"), "size_bytes")
-    joined = per_size.join(sized, "request_path")
+    checkpoint_root(log.sparkSession)
+    joined = per_size.join(sized, "request_path").checkpoint(eager=True)  # one row per page and size, read three times
     served, nominal = (F.col(c).cast("decimal(38,0)") for c in ("bytes", "size_bytes"))  # doubling a large size overflows 64 bits
     off = (2 * served < nominal) | (served > 2 * nominal)
     stats = joined.groupBy("request_path", "size_bytes").agg(

@@ -14,13 +14,13 @@ _WHITESPACE = " \t\n\r\f\x0b"
 def defects_per_file(log: DataFrame) -> DataFrame:
     """Per file: lines and counts of each defect (a line may have several).
 
-    ``log`` needs file_name, server, line, event_time, method, path, status,
+    ``log`` needs file_name, is_blank, event_time, method, path, status,
     bytes_raw and bytes.
     """
     c = F.col
-    return log.groupBy("file_name", "server").agg(
+    return log.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(c("line").rlike("^ *\\z"), 1)).alias("blank"),
+        F.count(F.when(c("is_blank"), 1)).alias("blank"),
         F.count(F.when(c("event_time").isNull(), 1)).alias("no_time"),
         F.count(F.when(c("method").isNull() | c("path").isNull(), 1)).alias("no_request"),
         F.count(F.when(~F.coalesce(c("status").rlike("^[0-9]{3}\\z"), F.lit(False)), 1)).alias("no_status"),
@@ -30,15 +30,21 @@ def defects_per_file(log: DataFrame) -> DataFrame:
     )
 
 
-def late_lines(log: DataFrame) -> DataFrame:
-    """(server, late_days, lines): lines whose file's day is after the day they were logged."""
+def late_lines(log: DataFrame, listing: DataFrame) -> DataFrame:
+    """(server, late_days, lines): lines whose file's day is after the day they were logged.
+
+    Lines are counted per file before the file ``listing`` names its server.
+    """
     late = F.datediff(file_day(F.col("file_name")), calendar_day(F.col("log_date")))
     return (
         log.where(F.col("log_date").isNotNull())
-        .select("server", late.alias("late_days"))
+        .select("file_name", late.alias("late_days"))
         .where(F.col("late_days") > 0)
-        .groupBy("server", "late_days")
+        .groupBy("file_name", "late_days")
         .agg(F.count(F.lit(1)).alias("lines"))
+        .join(listing.select("file_name", "server"), "file_name", "left")
+        .groupBy("server", "late_days")
+        .agg(F.sum("lines").alias("lines"))
         .withColumn("late_days", F.col("late_days").cast("int"))
     )
 
@@ -86,16 +92,20 @@ def unusable_sizes(log: DataFrame) -> DataFrame:
     return log.where(bad).groupBy("bytes_raw").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def offsets_per_server(log: DataFrame) -> DataFrame:
+def offsets_per_server(log: DataFrame, listing: DataFrame) -> DataFrame:
     """(server, offset, lines, first_day, last_day) over lines with a valid time.
 
-    ``log`` needs server, offset (as written), event_time and log_date.
+    ``log`` needs file_name, offset (as written), event_time and log_date; it is
+    aggregated per file before the ``listing`` names the file's server.
     """
     day = calendar_day(F.col("log_date"))
     return (
         log.where(F.col("event_time").isNotNull())
-        .groupBy("server", "offset")
+        .groupBy("file_name", "offset")
         .agg(F.count(F.lit(1)).alias("lines"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .join(listing.select("file_name", "server"), "file_name", "left")
+        .groupBy("server", "offset")
+        .agg(F.sum("lines").alias("lines"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     )
 
 

@@ -44,10 +44,10 @@ _SIGN_BIT = -(2**63)
 def kth_smallest(
     values: DataFrame, key: str, value: str, weight: str, targets: DataFrame, target: str, digit_bits: int = 16
 ) -> DataFrame:
-    """(key, value): per key, the value at 1-based position ``target`` in ascending order.
+    """(key, target, value): the value at 1-based position ``target`` of its key in ascending order.
 
     ``values`` holds (key, value, weight) with a value repeated ``weight`` times;
-    ``targets`` holds (key, target).  Radix selection over the 64-bit pattern,
+    ``targets`` holds distinct (key, target), several per key if wanted.  Radix selection over the 64-bit pattern,
     ``digit_bits`` bits per round: each round counts a key's candidates per next
     digit (at most 2**digit_bits rows per key), picks the digit where the running
     count reaches the target and keeps only values with that prefix.  No window
@@ -61,21 +61,25 @@ def kth_smallest(
         key, F.col(value).bitwiseXOR(F.lit(_SIGN_BIT)).alias("_u"), F.col(weight).cast("bigint").alias("_w")
     ).checkpoint(eager=True)
     state = targets.select(
-        key, F.lit(0).cast("bigint").alias("_p"), F.col(target).cast("bigint").alias("_r")
+        key,
+        F.col(target).cast("bigint").alias("_t"),
+        F.lit(0).cast("bigint").alias("_p"),
+        F.col(target).cast("bigint").alias("_r"),
     ).checkpoint(eager=True)
-    running = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(key, "_t").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
     mask = (1 << digit_bits) - 1
     for level in range(64 // digit_bits):
         cand = data.join(state, key)
         if level:
             cand = cand.where(F.shiftrightunsigned("_u", 64 - digit_bits * level) == F.col("_p"))
         digit = F.shiftrightunsigned("_u", 64 - digit_bits * (level + 1)).bitwiseAND(F.lit(mask))
-        per_digit = cand.groupBy(key, "_p", "_r", digit.alias("_d")).agg(F.sum("_w").alias("_n"))
+        per_digit = cand.groupBy(key, "_t", "_p", "_r", digit.alias("_d")).agg(F.sum("_w").alias("_n"))
         reached = per_digit.withColumn("_c", F.sum("_n").over(running)).where(F.col("_c") >= F.col("_r"))
-        pick = reached.groupBy(key).agg(F.min_by(F.struct("_p", "_r", "_d", "_n", "_c"), "_d").alias("s"))
+        pick = reached.groupBy(key, "_t").agg(F.min_by(F.struct("_p", "_r", "_d", "_n", "_c"), "_d").alias("s"))
         state = pick.select(
             key,
+            "_t",
             F.shiftleft("s._p", digit_bits).bitwiseOR(F.col("s._d")).alias("_p"),
             (F.col("s._r") - (F.col("s._c") - F.col("s._n"))).alias("_r"),
         ).checkpoint(eager=True)
-    return state.select(key, F.col("_p").bitwiseXOR(F.lit(_SIGN_BIT)).alias(value))
+    return state.select(key, F.col("_t").alias(target), F.col("_p").bitwiseXOR(F.lit(_SIGN_BIT)).alias(value))

@@ -1,108 +1,42 @@
 """Bounded-memory summaries: frequent items, distinct counts, quantiles and samples.
 
-Frequent items use the Misra-Gries summary.  Each partition folds its rows,
-one Arrow batch at a time, into at most ``capacity`` counters; the partition
-summaries are then merged by Spark as a grouped sum followed by one subtraction
-of the (capacity+1)-th largest combined counter.  Summaries of this kind merge
-without losing their guarantee: every estimate is at most the true count and
-undercounts it by no more than N / (capacity + 1), where N is the number of
-items.
+Frequent items use Spark's ``approx_top_k`` aggregate.  Tracking m items, it
+overestimates a count by at most 3 N / m of N values, and it finds every value
+that occurs more than twice that often.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.ranking import top_k, top_k_per_group
-from loglens.sources.scratch import checkpoint_root
+from loglens.operators.ranking import top_k_per_group
 
-_SUMMARY_SCHEMA = "item string, count long"
+#: The most items that ``approx_top_k`` can track.
+MAX_TRACKED = 1_000_000
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest counter, keep the positive ones."""
-    if len(counts) <= capacity:
-        return counts
-    threshold = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - threshold
-    return reduced[reduced > 0]
-
-
-def _partition_summary(col: str, capacity: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            items = pdf[col].dropna()
-            total += len(items)
-            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
-            counts = _shrink(counts, capacity)
-        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
-        # The partition's item count travels as a row without an item.
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, col: str, capacity: int) -> tuple[DataFrame, int]:
-    """Misra-Gries estimates for the values of ``col``, and the number of non-null values N.
-
-    Returns (item, count_est) with at most ``capacity`` rows; each estimate is
-    within N / (capacity + 1) below the true count, and every value occurring
-    more than N / (capacity + 1) times is present.
-    """
-    if capacity < 1:
-        raise ValueError("capacity must be at least 1")
-    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _partition_summary(col, capacity), _SUMMARY_SCHEMA
-    )
-    # Partition summaries merged and checkpointed: at most (partitions x capacity)
-    # rows, read back by the total, the cut and the estimates without another
-    # pass over the input.
-    checkpoint_root(df.sparkSession)
-    merged = parts.groupBy("item").agg(F.sum("count").alias("count")).checkpoint(eager=True)
-    totals = merged.where(F.col("item").isNull()).select("count").collect()
-    n = int(totals[0][0]) if totals and totals[0][0] is not None else 0
-    combined = merged.where(F.col("item").isNotNull())
-    cut = combined.orderBy(F.desc("count")).select("count").offset(capacity).limit(1).collect()
-    threshold = int(cut[0][0]) if cut else 0
-    est = combined.select("item", (F.col("count") - F.lit(threshold)).alias("count_est")).where(
-        F.col("count_est") > 0
-    )
-    return est, n
+def frequent_items(df: DataFrame, col: str, k: int, tracked: int) -> DataFrame:
+    """(value, hits_est, n): the ``k`` values with the highest estimates, and the number of non-null values."""
+    if not 1 <= k <= tracked <= MAX_TRACKED:
+        raise ValueError(f"need 1 <= k <= tracked <= {MAX_TRACKED}, got k={k}, tracked={tracked}")
+    top = F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(tracked))
+    summary = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return summary.select("n", F.inline("top")).select(F.col("item").alias(col), F.col("count").alias("hits_est"), "n")
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.001) -> DataFrame:
     """(value, hits_est) for values holding at least ``share`` of the non-null values.
 
-    With ``ceil(2 / share)`` counters the undercount stays below share * N / 2,
-    so keeping estimates of at least share * N / 2 returns every value at or
-    above the share and none below half of it.
-    """
-    if not 0 < share <= 1:
-        raise ValueError("share must be in (0, 1]")
-    capacity = math.ceil(2 / share)
-    est, n = frequent_items(df, col, capacity)
-    return est.where(F.col("count_est") * 2 >= F.lit(share * n)).select(
-        F.col("item").alias(col), F.col("count_est").alias("hits_est")
-    )
-
-
-def top_frequent(df: DataFrame, col: str, k: int, capacity: int) -> DataFrame:
-    """(value, hits_est) for the ``k`` most frequent values, verified exactly.
-
-    A Misra-Gries summary of ``capacity`` counters proposes candidates; a second
-    pass counts only those candidates (a broadcast set of at most ``capacity``
-    values) exactly, so the reported counts carry no sketch error.
+    Estimates exceed the true counts by at most a quarter of the share, so every
+    value at or above the share is returned and none below three quarters of it.
     """
-    est, _ = frequent_items(df, col, capacity)
-    candidates = F.broadcast(est.select(F.col("item").alias(col)))
-    exact = df.join(candidates, col, "left_semi").groupBy(col).agg(F.count(F.lit(1)).alias("hits_est"))
-    return top_k(exact, k, [F.desc("hits_est"), F.asc(col)], rank_col=None)
+    if not 12 / MAX_TRACKED <= share <= 1:
+        raise ValueError(f"share must be in [{12 / MAX_TRACKED}, 1]")
+    items = frequent_items(df, col, k=math.ceil(2 / share), tracked=math.ceil(12 / share))
+    return items.where(F.col("hits_est") >= F.lit(share) * F.col("n")).select(col, "hits_est")
 
 
 def approx_distinct(df: DataFrame, group: list[str], col: str, rsd: float = 0.01) -> DataFrame:

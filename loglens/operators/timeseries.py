@@ -110,28 +110,32 @@ def rolling_hits(daily: DataFrame, key: str, days: int = 7) -> DataFrame:
 def hour_anomalies(hourly: DataFrame, lookback_days: int = 28, z_limit: float = 4.0) -> DataFrame:
     """(hour, hits, mean, std, z) for hours far from the same hour on the previous days.
 
-    Hours between the first and last observed hour with no traffic count as 0.
-    The dense hour range is generated from the observed bounds, so its size is
-    the span of the log in hours, not its number of lines.
+    Hours with no traffic between the first and last observed hour count as 0.
+    Only hours with traffic at that time of day within the last ``lookback_days``
+    can stand out, so only those are generated: a line dated far off the others
+    adds a few hours, not all those between.
     """
-    # One row per hour of the log's span, read by both the bounds and the join.
+    # One row per hour with traffic, read by both the bounds and the windows.
     checkpoint_root(hourly.sparkSession)
-    hourly = hourly.select("hour", "hits").checkpoint(eager=True)
-    bounds = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    all_hours = bounds.select("lo", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    dense = all_hours.join(hourly.select("hour", "hits"), "hour", "left").select(
-        "hour",
-        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-        ((F.unix_seconds("hour") / 3600).cast("bigint") % 24).alias("hod"),
-        (F.unix_seconds("hour") - F.unix_seconds("lo") >= lookback_days * 86400).alias("has_history"),
+    seen = hourly.select((F.unix_seconds("hour") / 3600).cast("bigint").alias("h"), "hits").checkpoint(eager=True)
+    first, last = seen.agg(F.min("h"), F.max("h")).first()
+    days_on = F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("d")
+    hours = (
+        seen.select("h", "hits", days_on)
+        .groupBy((F.col("h") + 24 * F.col("d")).alias("h"))
+        .agg(F.sum(F.when(F.col("d") == 0, F.col("hits")).otherwise(0)).cast("bigint").alias("hits"))
+        .where(F.col("h") <= F.lit(last))
     )
-    w = Window.partitionBy("hod").orderBy("hour").rowsBetween(-lookback_days, -1)
-    stats = dense.select(
-        "hour",
+    w = Window.partitionBy(F.col("h") % 24).orderBy("h").rangeBetween(-24 * lookback_days, -24)
+    exact = F.col("hits").cast("decimal(18,0)")
+    total, squares = F.coalesce(F.sum(exact).over(w), F.lit(0)), F.coalesce(F.sum(exact * exact).over(w), F.lit(0))
+    spread = (lookback_days * squares.cast("double") - total.cast("double") * total.cast("double"))
+    stats = hours.select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
         "hits",
-        "has_history",
-        F.avg("hits").over(w).alias("mean"),
-        F.stddev_pop("hits").over(w).alias("std"),
+        (F.col("h") - F.lit(first) >= 24 * lookback_days).alias("has_history"),
+        (total.cast("double") / lookback_days).alias("mean"),
+        (F.sqrt(F.greatest(spread, F.lit(0.0))) / lookback_days).alias("std"),
     )
     z = (F.col("hits") - F.col("mean")) / F.col("std")
     return (

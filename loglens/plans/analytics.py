@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logfields import local_time, referrer, user_agent
 from loglens.operators import breakdowns, catalogue, timeseries
-from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log, timed_log
+from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log
 from loglens.sources import tables
 
 # The site's own host name, excluded from external referrers and used to find internal links.
@@ -23,11 +23,14 @@ def hits_per_server_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(server, day, hits, total_bytes, clients) per collecting server and valid logged day.
 
     The server comes from the file listing (null for unlisted files): the daily
-    series operators compare across collectors.
+    series operators compare across collectors.  Lines are combined per file,
+    day and client before they meet the listing.
     """
-    rows = timeseries.with_day(timed_log(spark, tables_dir, ["host", "log_date", "bytes"]))
-    return rows.groupBy("server", "day").agg(
-        F.count(F.lit(1)).alias("hits"),
+    rows = timeseries.with_day(log(spark, tables_dir, ["host", "log_date", "bytes"]))
+    per_file = rows.groupBy("file_name", "day", "host").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    servers = tables.log_files(spark, tables_dir).select("file_name", "server")
+    return per_file.join(servers, "file_name", "left").groupBy("server", "day").agg(
+        F.sum("n").alias("hits"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.countDistinct("host").alias("clients"),
     )

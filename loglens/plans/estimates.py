@@ -21,9 +21,13 @@ def heavy_hitter_paths(spark: SparkSession, tables_dir: str, share: float = 0.00
 
 
 def approx_top_ngrams(spark: SparkSession, tables_dir: str, n: int = 2, k: int = 100) -> DataFrame:
-    """(gram, hits_est): the ``k`` most frequent grams, proposed by a bounded summary and counted exactly."""
+    """(gram, hits_est): the ``k`` most frequent grams, estimated in one bounded pass.
+
+    A gram is sure to be considered if it makes up more than 6 in 1000 k of all grams.
+    """
     grams = char_ngrams(corpus_lines(spark, tables_dir), n)
-    return sketches.top_frequent(grams, "gram", k, capacity=max(100 * k, 1000))
+    tracked = min(1000 * k, sketches.MAX_TRACKED)
+    return sketches.frequent_items(grams, "gram", k, tracked).select("gram", "hits_est")
 
 
 def approx_distinct_ngrams(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:

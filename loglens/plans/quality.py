@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logfields import utc_offset
 from loglens.operators import quality
-from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log, timed_log
+from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log
 from loglens.sources import tables
 
 
 def malformed_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per visible log file: its lines and how many are blank, untimed, lack a request,
     a status or a usable size."""
-    rows = timed_log(spark, tables_dir, ["line", "method", "path", "status", "bytes_raw", "bytes"], keep_line=True)
-    return quality.defects_per_file(rows).select(
+    fields = ["method", "path", "status", "bytes_raw", "bytes", "event_time"]
+    rows = log(spark, tables_dir, fields, with_time=True, extra={"is_blank": F.col("line").rlike("^ *\\z")})
+    servers = tables.log_files(spark, tables_dir).select("file_name", "server")
+    return quality.defects_per_file(rows).join(servers, "file_name", "left").select(
         "file_name", "server", "lines", "blank", "no_time", "no_request", "no_status", "bad_size"
     )
 
 
 def late_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(server, late_days, lines): lines filed on a later day than they were logged."""
-    return quality.late_lines(timed_log(spark, tables_dir, ["log_date"]))
+    return quality.late_lines(log(spark, tables_dir, ["log_date"]), tables.log_files(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +51,8 @@ def unusable_size_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def utc_offsets_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(server, offset, lines, first_day, last_day): UTC offsets each server writes."""
-    rows = timed_log(spark, tables_dir, ["log_date"], extra={"offset": utc_offset(F.col("line"))})
-    return quality.offsets_per_server(rows)
+    rows = log(spark, tables_dir, ["log_date", "event_time"], with_time=True, extra={"offset": utc_offset(F.col("line"))})
+    return quality.offsets_per_server(rows, tables.log_files(spark, tables_dir))
 
 
 def hidden_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

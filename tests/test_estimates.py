@@ -102,20 +102,15 @@ def test_sample_is_reproducible_and_per_status(spark, warehouse):
     assert max(per.values()) <= 5
 
 
-def test_misra_gries_bound(spark):
-    import random
-
-    rnd = random.Random(5)
-    values = [str(int(rnd.paretovariate(1.2))) for _ in range(20000)] + [None] * 50
+def test_heavy_hitters_among_many_rare_values(spark):
+    # 40,000 values that occur once and three frequent ones, around the share and below half of it.
+    values = [str(i) for i in range(40000)] + ["a"] * 1000 + ["b"] * 460 + ["c"] * 150 + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
-    est, n = sketches.frequent_items(df, "v", 50)
-    assert n == 20000
-    exact = {}
-    for v in values:
-        if v is not None:
-            exact[v] = exact.get(v, 0) + 1
-    got = {r.item: r.count_est for r in est.collect()}
-    assert len(got) <= 50
-    for v, c in exact.items():
-        e = got.get(v, 0)
-        assert c - n / 51 <= e <= c
+    got = {r.v: r.hits_est for r in sketches.heavy_hitters(df, "v", 0.01).collect()}
+    n = len(values) - 50
+    assert "a" in got and "b" in got and "c" not in got and len(got) == 2
+    assert abs(got["a"] - 1000) <= 0.005 * n and abs(got["b"] - 460) <= 0.005 * n
+
+
+def test_frequent_items_of_nothing(spark):
+    assert sketches.heavy_hitters(spark.createDataFrame([], "v string"), "v").count() == 0
