@@ -17,6 +17,9 @@ _MONTH_ALT = "|".join(MONTHS)
 LOG_DATE_FORMAT = "dd/MMM/yyyy"
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
+# Characters up to U+0020, which a Java-style trim removes from both ends.
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
 _STRICT_DAY = f"^[0-9]{{2}}/(?:{_MONTH_ALT})/[0-9]{{4}}\\z"
 _STRICT_TIME = f"^[0-9]{{2}}/(?:{_MONTH_ALT})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\\z"
 
@@ -131,6 +134,12 @@ def user_agent(line: Column) -> Column:
     return quote_segment(line, 5)
 
 
+def response_micros(line: Column) -> Column:
+    """Response time in microseconds that some servers write after the user agent; null unless digits within 64 bits."""
+    text = F.btrim(quote_segment(line, 6), F.lit(CONTROL_AND_SPACE))
+    return F.when(text.rlike("^[0-9]+\\z"), text.try_cast("bigint"))
+
+
 def url_host(url: Column) -> Column:
     """Lower-cased host of a URL: after the first ``://`` up to ``/``, ``?``, ``:`` or the end.
 

@@ -92,6 +92,27 @@ def unrequested_pages(log: DataFrame, pages: DataFrame) -> DataFrame:
     return pages.join(requested, "path", "left_anti").select("path", "section", "published_at")
 
 
+def response_times(log: DataFrame) -> DataFrame:
+    """(path, requests, median_us, p95_us, total_us) per request path; ``log`` needs path and response_us.
+
+    Median and 95th percentile are the exact values at positions ceil(n / 2) and
+    ceil(95 n / 100).  A total beyond 64 bits is null.
+    """
+    checkpoint_root(log.sparkSession)
+    timed = with_request_path(log.where(F.col("response_us").isNotNull()))
+    # One row per path and response time, read by the totals and by the selection.
+    per_time = timed.groupBy("request_path", "response_us").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = F.sum(F.col("response_us").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)"))
+    stats = per_time.groupBy("request_path").agg(F.sum("n").alias("requests"), total.try_cast("bigint").alias("total_us"))
+    positions = F.array(F.expr("(requests + 1) div 2"), F.expr("(95 * requests + 99) div 100"))
+    targets = stats.select("request_path", F.explode(F.array_distinct(positions)).alias("position"))
+    found = kth_smallest(per_time, "request_path", "response_us", "n", targets, "position")
+    quantiles = found.groupBy("request_path").agg(F.min("response_us").alias("median_us"), F.max("response_us").alias("p95_us"))
+    return stats.join(quantiles, "request_path").select(
+        F.col("request_path").alias("path"), "requests", "median_us", "p95_us", "total_us"
+    )
+
+
 def size_mismatches(log: DataFrame, pages: DataFrame) -> DataFrame:
     """(path, size_bytes, served, median_bytes, off_by_half) for catalogue pages served with status 200.
 

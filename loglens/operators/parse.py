@@ -16,14 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.logfields import event_time, log_date, quote_segment
+from loglens.functions.logfields import CONTROL_AND_SPACE, event_time, log_date, quote_segment
 from loglens.functions.text import parse_int64
 
 LOG_FIELDS = ("host", "method", "path", "log_date", "status", "bytes_raw", "has_7_tokens", "bytes")
 
-# Characters up to U+0020, which a Java-style trim removes from both ends.
-_CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
-
 
 def _first_token(s: Column) -> Column:
     """First space token with trailing empty tokens dropped: null for a string of only spaces."""
@@ -66,7 +63,7 @@ def parse_access_log(
         *passthrough,
         _first_token(line).alias("host"),
         quote_segment(line, 1).alias("_request"),
-        F.btrim(quote_segment(line, 2), F.lit(_CONTROL_AND_SPACE)).alias("_tail"),
+        F.btrim(quote_segment(line, 2), F.lit(CONTROL_AND_SPACE)).alias("_tail"),
         log_date(line).alias("log_date"),
         F.coalesce(line.rlike("^(?:[^ ]* ){6} *[^ ]"), F.lit(False)).alias("has_7_tokens"),
         *([event_time(line).alias("event_time")] if with_time else []),

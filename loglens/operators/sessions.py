@@ -168,6 +168,29 @@ def transitions(rows: DataFrame, gap_minutes: float = 30, bucket_seconds: int =
     )
 
 
+def funnel(rows: DataFrame, steps: list[str]) -> DataFrame:
+    """(step, section, sessions, share): sessions that go through ``steps`` in order.
+
+    ``rows`` needs host, session_start, seq and section.  A session reaches a step
+    at its first row of that section after the row at which it reached the step
+    before; other rows may lie between.  ``share`` is relative to the first step.
+    """
+    if not steps:
+        raise ValueError("a funnel needs at least one step")
+    session = ["host", "session_start"]
+    wanted = _checkpointed(rows.where(F.col("section").isin(*steps)).select(*session, "seq", "section"))
+    reached, counts = None, None
+    for step, section in enumerate(steps, 1):
+        candidates = wanted.where(F.col("section") == section)
+        if reached is not None:
+            candidates = candidates.join(reached, session).where(F.col("seq") > F.col("at"))
+        reached = _checkpointed(candidates.groupBy(*session).agg(F.min("seq").alias("at")))
+        row = reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(step).alias("step"), F.lit(section).alias("section"), "sessions")
+        counts = row if counts is None else counts.union(row)
+    started = F.first("sessions").over(Window.orderBy("step"))  # one row per step
+    return counts.withColumn("share", F.when(started > 0, F.col("sessions") / started))
+
+
 def landing_and_exit(summaries: DataFrame) -> DataFrame:
     """(path, entries, exits, single_page) from session summaries."""
     entries = summaries.where(F.col("entry_path").isNotNull()).select(

@@ -174,6 +174,53 @@ def new_and_returning(log: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """(cohort_week, weeks_later, clients, cohort_size, retention): clients coming back in later weeks.
+
+    Weeks start on Monday, 00:00 UTC; a client's cohort is the week it was first
+    seen in.  Each client contributes one row per active week.
+    """
+    rows = log.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())
+    # Day 0 of the epoch was a Thursday.
+    week = F.floor((F.floor(F.unix_seconds("event_time") / 86400) + 3) / 7).cast("int")
+    active = rows.select("host", week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("host"))
+    weekly = active.select(first.alias("cohort"), (F.col("week") - first).alias("weeks_later"))
+    counts = weekly.groupBy("cohort", "weeks_later").agg(F.count(F.lit(1)).alias("clients"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("clients"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        F.date_from_unix_date(F.col("cohort") * 7 - 3).alias("cohort_week"),
+        "weeks_later",
+        "clients",
+        "cohort_size",
+        (F.col("clients") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def day_revisions(log: DataFrame, listing: DataFrame) -> DataFrame:
+    """(day, landed_day, new_hits, hits_so_far, bytes_so_far, complete): a day's totals as its files landed.
+
+    Lines are counted per file and day before they meet the file ``listing``;
+    lines of unlisted files are left out.
+    """
+    per_file = with_day(log).groupBy("file_name", "day").agg(F.count(F.lit(1)).alias("n"), _bytes_total().alias("bytes"))
+    landed = listing.groupBy("file_name").agg(utc_date(F.min("landed_at")).alias("landed_day"))
+    daily = (
+        per_file.join(landed, "file_name")
+        .groupBy("day", "landed_day")
+        .agg(F.sum("n").alias("new_hits"), F.sum("bytes").alias("bytes"))
+    )
+    so_far = Window.partitionBy("day").orderBy("landed_day")
+    return daily.select(
+        "day",
+        "landed_day",
+        "new_hits",
+        F.sum("new_hits").over(so_far).alias("hits_so_far"),
+        F.sum("bytes").over(so_far).alias("bytes_so_far"),
+        (F.sum("new_hits").over(so_far) / F.sum("new_hits").over(Window.partitionBy("day"))).alias("complete"),
+    )
+
+
 def bursts(log: DataFrame, threshold: int = 60) -> DataFrame:
     """(host, minute, requests) for UTC minutes in which a client sent more than ``threshold`` requests."""
     rows = log.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.logfields import local_time, referrer, user_agent
+from loglens.functions.logfields import local_time, referrer, response_micros, user_agent
 from loglens.operators import breakdowns, catalogue, timeseries
 from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log
 from loglens.sources import tables
@@ -85,6 +85,22 @@ def new_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.new_and_returning(log(spark, tables_dir, ["host", "event_time"], with_time=True))
 
 
+def client_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(cohort_week, weeks_later, clients, cohort_size, retention): of a week's new clients, how many come back."""
+    return timeseries.weekly_retention(log(spark, tables_dir, ["host", "event_time"], with_time=True, dedupe=False))
+
+
+def day_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, landed_day, new_hits, hits_so_far, bytes_so_far, complete): when a day's figures are final."""
+    return timeseries.day_revisions(log(spark, tables_dir, ["log_date", "bytes"]), tables.log_files(spark, tables_dir))
+
+
+def path_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, requests, median_us, p95_us, total_us) per request path, from servers that log response times."""
+    rows = log(spark, tables_dir, ["path"], extra={"response_us": response_micros(F.col("line"))})
+    return catalogue.response_times(rows)
+
+
 def burst_clients(spark: SparkSession, tables_dir: str, threshold: int = 60) -> DataFrame:
     """(host, minute, requests) for minutes with more than ``threshold`` requests from one client."""
     return timeseries.bursts(log(spark, tables_dir, ["host", "event_time"], with_time=True), threshold)
@@ -355,3 +371,37 @@ SELECT l.request_path AS path, p.size_bytes, count(*) AS served,
 FROM ({_REQ_SQL}) l JOIN site_pages p ON p.path = l.request_path
 WHERE l.status = '200' AND l.bytes IS NOT NULL AND p.size_bytes IS NOT NULL GROUP BY 1, 2
 """
+
+CLIENT_RETENTION_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT host, CAST(date_trunc('week', event_time) AS DATE) AS week FROM ({LOG_SQL})
+  WHERE host IS NOT NULL AND event_time IS NOT NULL
+), f AS (SELECT host, min(week) AS cohort_week FROM w GROUP BY host),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week)
+SELECT cohort_week, weeks_later, clients, cohort_size, clients / cohort_size AS retention FROM (
+  SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INT) AS weeks_later, count(*) AS clients
+  FROM w JOIN f USING (host) GROUP BY ALL
+) JOIN s USING (cohort_week)
+"""
+
+DAY_REVISIONS_SQL = f"""
+WITH r AS (
+  SELECT l.day, CAST(f.landed_at AS DATE) AS landed_day, l.bytes FROM ({_DAY_LOG_SQL}) l
+  JOIN (SELECT file_name, min(landed_at) AS landed_at FROM log_files GROUP BY file_name) f USING (file_name) WHERE l.day IS NOT NULL
+)
+SELECT day, landed_day, new_hits, CAST(sum(new_hits) OVER w AS BIGINT) AS hits_so_far, CAST(sum(new_bytes) OVER w AS BIGINT) AS bytes_so_far,
+  sum(new_hits) OVER w / sum(new_hits) OVER (PARTITION BY day) AS complete
+FROM (SELECT day, landed_day, count(*) AS new_hits, coalesce(sum(bytes), 0) AS new_bytes FROM r GROUP BY day, landed_day)
+WINDOW w AS (PARTITION BY day ORDER BY landed_day)
+"""
+
+RESPONSE_TIMES_SQL = f"""
+WITH t AS (
+  SELECT request_path AS path, TRY_CAST(txt AS BIGINT) AS us FROM (
+    SELECT request_path, regexp_replace(string_split(rtrim(line, '"'), '"')[7], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS txt FROM ({_REQ_SQL})
+  ) WHERE regexp_full_match(txt, '[0-9]+')
+)
+SELECT path, count(*) AS requests, list_sort(list(us))[(count(*) + 1) // 2] AS median_us,
+  list_sort(list(us))[(95 * count(*) + 99) // 100] AS p95_us, TRY_CAST(sum(us) AS BIGINT) AS total_us
+FROM t WHERE us IS NOT NULL GROUP BY path
+"""

@@ -35,6 +35,13 @@ def ngram_counts_multi_n(spark: SparkSession, tables_dir: str, ns: list[int] = (
     return ngrams.ngram_counts_multi(corpus_lines(spark, tables_dir), list(ns))
 
 
+def distinctive_ngrams(spark: SparkSession, tables_dir: str, n: int = 2, k: int = 50) -> DataFrame:
+    """(collection, rank, gram, hits, score): the grams that set each text collection apart."""
+    collection = F.regexp_extract("file_name", "^corpus/([^/]*)/", 1)
+    lines = corpus_lines(spark, tables_dir).withColumn("collection", collection)
+    return ngrams.distinctive(ngrams.ngram_counts_by(lines, ["collection"], n), "collection", k)
+
+
 def ngram_line_stats(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Per corpus file: lines, blank lines, code points, grams and the longest line."""
     lines = corpus_lines(spark, tables_dir)
@@ -75,6 +82,23 @@ UNION ALL SELECT 2, gram, count(*) FROM ({_grams_sql(2)}) GROUP BY gram
 UNION ALL SELECT 3, gram, count(*) FROM ({_grams_sql(3)}) GROUP BY gram
 """
 
+DISTINCTIVE_NGRAMS_SQL = f"""
+WITH c AS (
+  SELECT regexp_extract(file_name, '^corpus/([^/]*)/', 1) AS collection, gram, count(*) AS hits FROM ({_grams_sql(2)}) GROUP BY ALL
+), s AS (SELECT collection, sum(hits) AS size FROM c GROUP BY collection),
+r AS (
+  SELECT collection, gram, hits, CAST(hits AS DOUBLE) AS a,
+    CAST((SELECT sum(hits) FROM c o WHERE o.gram = c.gram) - hits AS DOUBLE) AS b,
+    CAST(size AS DOUBLE) AS sa, CAST((SELECT sum(size) FROM s) - size AS DOUBLE) AS sb
+  FROM c JOIN s USING (collection)
+)
+SELECT collection, CAST(row_number() OVER (PARTITION BY collection ORDER BY score DESC, gram) AS INT) AS rank, gram, hits, score FROM (
+  SELECT collection, gram, hits,
+    2 * (a * ln(a / (sa * (a + b) / (sa + sb))) + CASE WHEN b > 0 THEN b * ln(b / (sb * (a + b) / (sa + sb))) ELSE 0 END) AS score
+  FROM r WHERE a * sb > b * sa
+) QUALIFY rank <= 50
+"""
+
 NGRAM_LINE_STATS_SQL = f"""
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE regexp_full_match(line, '[\\t ]*')) AS blank,
   CAST(sum(length(line)) AS BIGINT) AS code_points, CAST(sum(greatest(length(line) - 1, 0)) AS BIGINT) AS grams,

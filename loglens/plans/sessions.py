@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import sessions
+from loglens.operators.catalogue import section_of_rows
 from loglens.plans.inputs import LOG_SQL, log
+from loglens.sources import tables
 
 
 def _timed_rows(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
@@ -36,6 +38,14 @@ def landing_exit_pages(spark: SparkSession, tables_dir: str, gap_minutes: float
     return sessions.landing_and_exit(session_summary(spark, tables_dir, gap_minutes))
 
 
+def section_funnel(
+    spark: SparkSession, tables_dir: str, steps: list[str] = ("home", "docs", "shop"), gap_minutes: float = 30
+) -> DataFrame:
+    """(step, section, sessions, share): how many sessions get through a sequence of site sections."""
+    rows = sessions.sessionize(_timed_rows(spark, tables_dir, ["path"]), gap_minutes, keep=["path"])
+    return sessions.funnel(section_of_rows(rows, tables.site_pages(spark, tables_dir)), list(steps))
+
+
 # DuckDB SQL stating what each job returns (with the default 30-minute gap).
 _SESSIONS_SQL = f"""
 WITH r AS (
@@ -79,3 +89,19 @@ SELECT path, CAST(sum(e) AS BIGINT) AS entries, CAST(sum(x) AS BIGINT) AS exits,
   SELECT exit_path AS path, 0, 1, 0 FROM s WHERE exit_path IS NOT NULL
 ) GROUP BY path
 """
+
+SECTION_FUNNEL_SQL = f"""
+WITH r AS (
+  SELECT host, session_start, seq,
+    CASE WHEN p.path IS NULL THEN 'unknown' WHEN p.section IS NULL THEN 'unassigned' ELSE p.section END AS section
+  FROM ({_SESSIONS_SQL}) l LEFT JOIN site_pages p ON p.path = split_part(l.path, '?', 1) WHERE l.path IS NOT NULL
+),
+a AS (SELECT host, session_start, min(seq) AS at FROM r WHERE section = 'home' GROUP BY ALL),
+b AS (SELECT host, session_start, min(seq) AS at FROM r JOIN a USING (host, session_start) WHERE section = 'docs' AND seq > a.at GROUP BY ALL),
+c AS (SELECT host, session_start, min(seq) AS at FROM r JOIN b USING (host, session_start) WHERE section = 'shop' AND seq > b.at GROUP BY ALL),
+n AS (
+  SELECT 1 AS step, 'home' AS section, count(*) AS sessions FROM a
+  UNION ALL SELECT 2, 'docs', count(*) FROM b UNION ALL SELECT 3, 'shop', count(*) FROM c
+)
+SELECT step, section, sessions, CASE WHEN (SELECT count(*) FROM a) > 0 THEN sessions / (SELECT count(*) FROM a) END AS share FROM n
+"""
