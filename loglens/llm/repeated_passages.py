@@ -27,6 +27,8 @@ from loglens.llm.words import RangeHashes, Words, windows
 ANCHOR_WORDS = 7
 #: Words of the surroundings that one index holds, unless those of a single anchor are more.
 INDEX_WORDS = 1_500_000
+#: Surroundings that a task holds to combine equal ones before the shuffle.
+COMBINED_ROWS = 400_000
 #: Stands for a missing ``doc_id``: such rows come after all others.
 LAST = 2**63 - 1
 
@@ -64,31 +66,41 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
     keys = rows.mapInArrow(anchors, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = IdFilter.of(keys.where("first < last").select("key"))
 
-    def surroundings(with_words: bool):
-        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, texts in text_blocks(batches):
-                words = Words(texts)
-                keys, begin, end, hashes = _anchors(words, length)
-                wanted = shared.has(keys)
-                keys, begin, end = keys[wanted], begin[wanted], end[wanted]
-                doc = words.doc[begin]
-                part = RangeHashes(hashes)(begin, end).view(np.int64)
-                columns = {"part": pa.array(part), "doc_id": ids.take(pa.array(doc))}
-                if with_words:
-                    short = (hashes >> np.uint64(32)).astype("<u4").tobytes()
-                    parts = [short[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist())]
-                    columns |= {"key": pa.array(keys), "words": pa.array(parts, pa.binary())}
-                else:
-                    columns["start"] = pa.array(begin - words.first[doc])
-                yield pa.RecordBatch.from_pydict(columns)
-
-        return find
+    def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Of each block's shared anchors: keys, digests of the words around, their bounds, documents; then all words."""
+        for ids, texts in text_blocks(batches):
+            words = Words(texts)
+            keys, begin, end, hashes = _anchors(words, length)
+            wanted = shared.has(keys)
+            keys, begin, end = keys[wanted], begin[wanted], end[wanted]
+            doc = words.doc[begin]
+            part = RangeHashes(hashes)(begin, end).view(np.int64)
+            yield keys, part, begin, end, ids.take(pa.array(doc)).to_numpy(), begin - words.first[doc], hashes
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part, _, _, doc_id, start, _ in surroundings(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(doc_id), pa.array(start)], ["part", "doc_id", "start"])
+
+    def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for keys, part, begin, end, doc_id, _, hashes in surroundings(batches):
+            one = _first_of_equal(part, doc_id)
+            short = (hashes >> np.uint64(32)).astype("<u4").tobytes()
+            words = np.array([short[4 * a : 4 * b] for a, b in zip(begin[one].tolist(), end[one].tolist())] + [None], object)[:-1]
+            held.append((keys[one], part[one], doc_id[one], words))
+            size += len(one)
+            if size >= COMBINED_ROWS:
+                yield _combined(held)
+                held, size = [], 0
+        if held:
+            yield _combined(held)
 
     # Reading the texts again costs less than keeping the surroundings of all anchors.
-    around = rows.mapInArrow(surroundings(False), "part long, doc_id long, start long")
-    in_words = rows.mapInArrow(surroundings(True), "part long, doc_id long, key long, words binary")
-    distinct = in_words.groupBy("key", "part", "words").agg(F.min("doc_id").alias("first"))
-    sharded = distinct.repartition("key").sortWithinPartitions("key").select("key", "part", "first", "words")
+    around = rows.mapInArrow(places, "part long, doc_id long, start long")
+    in_words = rows.mapInArrow(contents, "key long, part long, doc_id long, words binary")
+    # Dealt by key alone, equal surroundings meet too: one shuffle serves both.
+    distinct = in_words.repartition("key").groupBy("key", "part", "words").agg(F.min("doc_id").alias("first"))
+    sharded = distinct.sortWithinPartitions("key").select("key", "part", "first", "words")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts, first, texts in _shards(batches):
@@ -103,6 +115,19 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
     return hits.select("doc_id", runs.alias("starts"))
 
 
+def _first_of_equal(part: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Where each distinct ``part`` stands with its smallest document id."""
+    order = np.lexsort((doc_id, part))
+    return order[np.r_[True, part[order][1:] != part[order][:-1]][: len(order)]]
+
+
+def _combined(held: list[tuple]) -> pa.RecordBatch:
+    keys, part, doc_id, words = (np.concatenate(c) for c in zip(*held))
+    one = _first_of_equal(part, doc_id)
+    columns = [pa.array(keys[one]), pa.array(part[one]), pa.array(doc_id[one]), pa.array(words[one], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["key", "part", "doc_id", "words"])
+
+
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
     """Rows, which come sorted by key, in groups of about ``INDEX_WORDS`` words that split no key."""
     parts, first, texts, size, last = [], [], [], 0, None
