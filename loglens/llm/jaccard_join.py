@@ -1,7 +1,7 @@
 """Near-duplicate groups: documents linked by the Jaccard similarity of their word shingles.
 
 1. Each document becomes a set of shingles; equal sets share a fingerprint and go on as one.
-2. Sets that share a prefix under one of many global orders (:mod:`loglens.llm.shingles`) meet.
+2. Sets that share prefixes under several of many global orders (:mod:`loglens.llm.shingles`) meet.
    Their meetings form loose clusters; every link lies within one.
 3. A cluster is sorted by set size and cut into blocks of bounded size.  A task compares two
    blocks: pairs that share too few prefixes are ruled out, the others are verified on the
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loglens.llm.blocks import text_blocks
 from loglens.llm.connected import connected
 from loglens.llm.id_filter import IdFilter
-from loglens.llm.shingles import ShingleSets, Similarity
+from loglens.llm.shingles import LEVEL_SHIFT, ShingleSets, Similarity
 from loglens.llm.stored import stored
 from loglens.llm.words import mixed
 
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     described = stored(rows.mapInArrow(describe, "doc_id long, n_shingles long, fingerprint long, keys array<long>"), "shingle_sets")
     sets = described.drop("keys")
-    clusters = _clusters(described)
+    clusters = _clusters(described, similarity)
     forest = _verified_links(rows, sets, clusters, shingle_words, similarity)
     groups = connected(forest).select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
     grouped = sets.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
@@ -71,18 +71,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
-def _clusters(described: DataFrame) -> DataFrame:
-    """``fingerprint, cluster`` of the sets that share a prefix with a different set."""
+def _clusters(described: DataFrame, similarity: Similarity) -> DataFrame:
+    """``fingerprint, cluster`` of the sets that share enough prefixes with different sets."""
     keys = described.select("fingerprint", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
-    shared = stored(shared.select("key", "first"), "shared_prefixes")
-    maybe = IdFilter.of(shared.select("key"))  # spares most prefixes, which only one set has, another shuffle
+    shared = stored(shared.select("key"), "shared_prefixes")
+    maybe = IdFilter.of(shared)  # spares most prefixes, which only one set has, another shuffle
 
     def met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(maybe.apply, batches)
 
-    meetings = keys.select("key", "fingerprint").mapInArrow(met, "key long, fingerprint long").join(shared, "key")
-    meetings = meetings.select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
+    # A linked set shares prefixes under several orders; one with fewer of them needs no verification.
+    least = F.array(*map(F.lit, similarity.least_shared()))
+    level = F.shiftright("key", LEVEL_SHIFT).cast("int")
+    found = keys.select("key", "fingerprint").mapInArrow(met, "key long, fingerprint long").join(shared, "key", "left_semi")
+    found = found.groupBy("fingerprint", level.alias("level")).agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.get(least, F.col("level")))
+    found = stored(found.select("fingerprint", F.explode("keys").alias("key")), "prefixes_met")
+    first = found.groupBy("key").agg(F.min("fingerprint").alias("first"))
+    meetings = found.join(first, "key").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
     return stored(connected(meetings).select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster")), "clusters")
 
 
@@ -115,7 +121,7 @@ def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shing
 
     hashes = rows.mapInArrow(to_sets, "doc_id long, fingerprint long, hashes binary").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "fingerprint", "hashes")
     known = members.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
-    full = known.join(hashes, ["doc_id", "fingerprint"]).dropDuplicates(["cluster", "fingerprint"])
+    full = known.join(hashes, ["doc_id", "fingerprint"])
     dealt = full.join(sides, ["cluster", "block"]).select("cluster", "low", "high", "block", "fingerprint", "hashes")
     dealt = dealt.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "fingerprint")
 
@@ -128,7 +134,7 @@ def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shing
 
 
 def _tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of each (cluster, low, high), which come one after the other."""
+    """The rows of each (cluster, low, high), which come one after the other, repeated ones once."""
     key, blocks, ids, parts = None, [], [], []
     for batch in batches:
         for cluster, low, high, block, fingerprint, hashes in zip(*(c.to_pylist() for c in batch.columns)):
@@ -136,6 +142,8 @@ def _tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
                 if key:
                     yield key[1], key[2], blocks, ids, parts
                 key, blocks, ids, parts = (cluster, low, high), [], [], []
+            if ids and ids[-1] == fingerprint:
+                continue
             blocks.append(block)
             ids.append(fingerprint)
             parts.append(np.frombuffer(hashes, np.uint64))

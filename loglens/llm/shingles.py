@@ -16,6 +16,8 @@ from loglens.llm.words import Words, lower_ascii, mixed, windows
 
 #: Bits of a shingle's hash; the rest is room for the text's number in a block.
 HASH_BITS = 50
+#: Where the number of the size level begins in a prefix's key.
+LEVEL_SHIFT = 56
 _U = np.uint64
 
 
@@ -101,24 +103,30 @@ class Similarity:
     def prefix_keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
         """``(document, key)`` of the prefixes by which similar sets find each other.
 
-        Sets that can only link with equal ones have none.  A document leaves out its smallest
-        prefixes, which chance meetings share, as long as they are fewer than the orders to agree on.
+        The key's bits from ``LEVEL_SHIFT`` on are the number of its size level, and two linked sets
+        share at least ``least_shared()[level]`` keys of one level.  Sets that can only link with equal
+        ones have none.  A document leaves out its smallest prefixes, which chance meetings share.
         """
         docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
         sizes = sets.sizes
-        for start, last, orders, agree in self.levels(int(sizes.max(initial=0))) + self._next_level(int(sizes.max(initial=0))):
+        levels = self.levels(int(sizes.max(initial=0))) + self._next_level(int(sizes.max(initial=0)))
+        for level, (start, last, orders, agree) in enumerate(levels):
             own = np.flatnonzero((sizes >= self.least_size(start)) & (sizes <= last) & (sizes > 0))
             if not len(own) or orders == agree:
                 continue
             sums, filled, begin = sets.slice_sums(np.full(len(own), orders), own)
             by_size = np.sort(filled.reshape(len(own), orders), axis=1)
-            keep = filled >= np.repeat(by_size[:, agree - 1], orders)
+            keep = filled >= np.repeat(by_size[:, agree // 2], orders)
             order = np.tile(np.arange(orders, dtype=_U), len(own))
             key = mixed(sums + mixed(order * _U(1 << 32) + _U(start)))
             docs.append(np.repeat(own, orders)[keep])
-            keys.append(key[keep])
+            keys.append((key[keep] >> _U(64 - LEVEL_SHIFT)) | _U(level << LEVEL_SHIFT))
         return np.concatenate(docs), np.concatenate(keys)
 
+    def least_shared(self) -> list[int]:
+        """For each size level, how many keys two linked sets share at least."""
+        return [agree - agree // 2 for _, _, _, agree in self.levels(1 << 40)]
+
     def _next_level(self, largest: int) -> list[tuple[int, int, int, int]]:
         """The levels above ``largest`` whose sets it can still link with."""
         levels = self.levels(largest * 2 + 2)
