@@ -133,14 +133,18 @@ class LanguageModel:
 
 
 def train_languages(labelled: DataFrame, sample_per_language: int = 500, switch_penalty: float = 12.0) -> LanguageModel:
-    """A model from ``labelled`` (``doc_id, text, lang``; rows without either are left out).
+    """A model from ``labelled`` (``doc_id, text, lang``; rows without any of them are left out).
 
     It learns from at most ``sample_per_language`` documents of each language, those whose ids
     have the smallest hashes; tasks count trigrams, so only counts reach the driver.
     """
-    rows = labelled.where("lang is not null and text is not null and trim(lang) <> ''")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_per_language)
+    rows = labelled.where("doc_id is not null and lang is not null and text is not null and trim(lang) <> ''")
+    totals = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))  # as few rows as the model has languages
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    # Four times the sample is enough to hold the smallest hashes, and bounds what a language's task ranks.
+    few = rows.select("doc_id", "lang", place.alias("place")).join(F.broadcast(totals), "lang").where(F.col("place") * F.col("total") <= 4 * sample_per_language)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_per_language)
     chosen = chosen.select("doc_id", "lang").distinct()  # at most sample_per_language rows a language
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
