@@ -35,7 +35,7 @@ def _fingerprints(sets: ShingleSets) -> np.ndarray:
     n = len(sets.sizes)
     if not n:
         return np.zeros(0, np.int64)
-    sums, _, _ = sets.slice_sums(np.ones(n, np.int64), np.arange(n))
+    sums = sets.slice_sums(np.ones(n, np.int64), np.arange(n))
     value = mixed(sums + mixed(sets.sizes.astype(np.uint64)))
     return np.where(sets.sizes > 0, value.view(np.int64), 0)
 
@@ -53,16 +53,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
-            sets = ShingleSets.of_texts(texts, shingle_words)
-            doc, keys = similarity.prefix_keys(sets)
-            keys = keys[np.argsort(doc, kind="stable")].view(np.int64)
-            offsets = np.r_[0, np.cumsum(np.bincount(doc, minlength=len(texts)))].astype(np.int32)
-            arrays = [ids, pa.array(sets.sizes), pa.array(_fingerprints(sets)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "fingerprint", "keys"])
-
-    described = stored(rows.mapInArrow(describe, "doc_id long, n_shingles long, fingerprint long, keys array<long>"), "shingle_sets")
-    sets = described.drop("keys")
-    clusters = _clusters(described, similarity)
+            found = ShingleSets.of_texts(texts, shingle_words)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found.sizes), pa.array(_fingerprints(found))], ["doc_id", "n_shingles", "fingerprint"])
+
+    sets = stored(rows.mapInArrow(describe, "doc_id long, n_shingles long, fingerprint long"), "shingle_sets")
+    clusters = _clusters(rows, shingle_words, similarity)
     forest = _verified_links(rows, sets, clusters, shingle_words, similarity)
     groups = connected(forest).select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
     grouped = sets.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
@@ -71,20 +66,46 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
-def _clusters(described: DataFrame, similarity: Similarity) -> DataFrame:
-    """``fingerprint, cluster`` of the sets that share enough prefixes with different sets."""
-    keys = described.select("fingerprint", F.explode("keys").alias("key"))
+def _clusters(rows: DataFrame, shingle_words: int, similarity: Similarity) -> DataFrame:
+    """``fingerprint, cluster`` of the sets that share enough prefixes with different sets.
+
+    Reading the texts twice costs less than keeping all prefixes.
+    """
+    enough = similarity.least_shared()
+
+    def prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and fingerprints; equal sets of a block count once."""
+        found = ShingleSets.of_texts(texts, shingle_words)
+        doc, keys = similarity.prefix_keys(found)
+        fingerprints = _fingerprints(found)
+        once = np.zeros(len(texts), bool)
+        once[np.unique(fingerprints, return_index=True)[1]] = True
+        return keys[once[doc]].view(np.int64), fingerprints[doc[once[doc]]]
+
+    def all_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_blocks(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, prefixes(texts))], ["key", "fingerprint"])
+
+    schema = "key long, fingerprint long"
+    keys = rows.mapInArrow(all_prefixes, schema)
     shared = keys.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
     shared = stored(shared.select("key"), "shared_prefixes")
     maybe = IdFilter.of(shared)  # spares most prefixes, which only one set has, another shuffle
 
-    def met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(maybe.apply, batches)
+    def shared_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_blocks(batches):
+            keys, fingerprints = prefixes(texts)
+            passes = maybe.has(keys)
+            keys, fingerprints = keys[passes], fingerprints[passes]
+            levels = np.c_[fingerprints, keys >> LEVEL_SHIFT]
+            _, own, n = np.unique(levels, axis=0, return_inverse=True, return_counts=True)
+            passes = n[own.ravel()] >= np.array(enough)[levels[:, 1]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[passes]), pa.array(fingerprints[passes])], ["key", "fingerprint"])
 
     # A linked set shares prefixes under several orders; one with fewer of them needs no verification.
-    least = F.array(*map(F.lit, similarity.least_shared()))
+    least = F.array(*map(F.lit, enough))
     level = F.shiftright("key", LEVEL_SHIFT).cast("int")
-    found = keys.select("key", "fingerprint").mapInArrow(met, "key long, fingerprint long").join(shared, "key", "left_semi")
+    found = rows.mapInArrow(shared_prefixes, schema).join(shared, "key", "left_semi")
     found = found.groupBy("fingerprint", level.alias("level")).agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.get(least, F.col("level")))
     found = stored(found.select("fingerprint", F.explode("keys").alias("key")), "prefixes_met")
     first = found.groupBy("key").agg(F.min("fingerprint").alias("first"))
@@ -157,7 +178,7 @@ def spanning_links(parts: list[np.ndarray], block: np.ndarray, low: int, high: i
     sets = ShingleSets(np.concatenate(parts), np.r_[0, np.cumsum(sizes)])
     differ = int(similarity.differing(2 * int(sizes.max()))) + 1
     orders = min(differ + max(2, differ // 6), 256)  # fewer than differ: rules out less, but never a link
-    sums, _, _ = sets.slice_sums(np.full(len(parts), orders), np.arange(len(parts)))
+    sums = sets.slice_sums(np.full(len(parts), orders), np.arange(len(parts)))
     prefixes = sums.reshape(len(parts), orders)
     root, links = np.arange(len(parts)), []
     for i in range(1, len(parts)):

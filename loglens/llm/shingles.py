@@ -55,11 +55,8 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def slice_sums(self, n_slices: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each document of ``doc`` and each of its ``n_slices``: a hash of the slice's content and its size.
-
-        Slices lie end to end; the third array tells where each document's begin.
-        """
+    def slice_sums(self, n_slices: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """For each document of ``doc`` and each of its ``n_slices``, end to end: a hash of the slice's content."""
         sizes = self.sizes[doc]
         owner = np.repeat(np.arange(len(doc)), sizes)
         offset = np.repeat(self.bounds[doc] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(len(owner))
@@ -69,7 +66,7 @@ class ShingleSets:
         total = int(begin[-1])
         low = np.bincount(slot, (token & _U(0xFFFFFFFF)).astype(float), total).astype(_U)
         high = np.bincount(slot, (token >> _U(32)).astype(float), total).astype(_U)
-        return mixed(low + (high << _U(32)) * _U(5)), np.bincount(slot, minlength=total), begin
+        return mixed(low + (high << _U(32)) * _U(5))
 
 
 @dataclass(frozen=True)
@@ -95,7 +92,7 @@ class Similarity:
         while start <= largest:
             last = max(start, start * 7 // 5)
             differ = int(max(self.differing(2 * last), self.differing(2 * last - 1)))
-            agree = max(2, differ // 6)
+            agree = max(2, differ // 4)
             levels.append((start, last, differ + agree, agree))
             start = last + 1
         return levels
@@ -105,7 +102,7 @@ class Similarity:
 
         The key's bits from ``LEVEL_SHIFT`` on are the number of its size level, and two linked sets
         share at least ``least_shared()[level]`` keys of one level.  Sets that can only link with equal
-        ones have none.  A document leaves out its smallest prefixes, which chance meetings share.
+        ones have none.
         """
         docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
         sizes = sets.sizes
@@ -114,18 +111,16 @@ class Similarity:
             own = np.flatnonzero((sizes >= self.least_size(start)) & (sizes <= last) & (sizes > 0))
             if not len(own) or orders == agree:
                 continue
-            sums, filled, begin = sets.slice_sums(np.full(len(own), orders), own)
-            by_size = np.sort(filled.reshape(len(own), orders), axis=1)
-            keep = filled >= np.repeat(by_size[:, agree // 2], orders)
+            sums = sets.slice_sums(np.full(len(own), orders), own)
             order = np.tile(np.arange(orders, dtype=_U), len(own))
             key = mixed(sums + mixed(order * _U(1 << 32) + _U(start)))
-            docs.append(np.repeat(own, orders)[keep])
-            keys.append((key[keep] >> _U(64 - LEVEL_SHIFT)) | _U(level << LEVEL_SHIFT))
+            docs.append(np.repeat(own, orders))
+            keys.append((key >> _U(64 - LEVEL_SHIFT)) | _U(level << LEVEL_SHIFT))
         return np.concatenate(docs), np.concatenate(keys)
 
     def least_shared(self) -> list[int]:
         """For each size level, how many keys two linked sets share at least."""
-        return [agree - agree // 2 for _, _, _, agree in self.levels(1 << 40)]
+        return [agree for _, _, _, agree in self.levels(1 << 40)]
 
     def _next_level(self, largest: int) -> list[tuple[int, int, int, int]]:
         """The levels above ``largest`` whose sets it can still link with."""
