@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from loglens.sources.scratch import checkpoint_root
+
 PROFILE_COLUMNS = ("host", "hits", "total_bytes", "first_day", "last_day", "days")
 _COMMITS_SCHEMA = "version int, folder string, day date"
 _PROFILE_SCHEMA = "host string, hits bigint, total_bytes bigint, first_day date, last_day date, days bigint"
@@ -58,6 +60,8 @@ def merge_daily_traffic(spark: SparkSession, store_dir: str, daily: DataFrame) -
     commits_path = os.path.join(store_dir, "commits")
     commits = _read_or_empty(spark, commits_path, _COMMITS_SCHEMA)
     version, _ = _latest(commits)
+    checkpoint_root(spark)
+    daily = daily.checkpoint(eager=True)  # its days are looked up before it is merged
     fresh_days = daily.select("day").distinct().join(commits.select("day"), "day", "left_anti")
     if fresh_days.limit(1).count() == 0:
         return current_profile(spark, store_dir)
