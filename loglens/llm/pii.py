@@ -93,9 +93,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8,
     with_entity = near.groupBy("entity").agg(F.countDistinct("digest").alias("n_entity"))
     pairs = near.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both")).where(F.col("n_both") >= min_texts)
     pairs = stored(pairs.join(with_entity, "entity"), "term_entity_pairs")
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = terms.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = docs.count()
+    with_term = _texts_with_terms(docs, found, pairs.select("term").distinct())
+    total = found.select("digest").distinct().count()
     both, entity, term = (F.greatest(F.col(c), F.lit(1)) for c in ("n_both", "n_entity", "n_term"))
     shared = F.log(F.lit(float(max(total, 1))) * both / (entity * term))
     content = F.log(F.lit(float(max(total, 2))) / entity)
@@ -103,6 +102,16 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8,
     return near.join(disclosing, ["entity", "term"], "left_semi").select("digest", "start", "end").distinct()
 
 
+def _texts_with_terms(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term, n_term``: how many different texts of ``docs`` have each of ``terms``."""
+    # Each of c copies counts 1/c, so only the digests of copied texts are joined, not all texts.
+    copied = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copied_texts")
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+    rows = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), words.alias("words")).join(copied, "digest", "left")
+    each = rows.select(F.explode("words").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    return each.groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).join(terms, "term", "left_semi")
+
+
 def personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
     """Personal data of every row of ``docs`` (``doc_id, text``): counts, ``base_sha256``, ``spans``.
 
