@@ -3,8 +3,8 @@
 Patterns find emails, IP addresses, card and phone numbers.  Then the corpus tells
 which capitalised terms near them disclose whose they are: the pointwise mutual
 information of a term and an entity, as a share of the entity's information content,
-is 1 when the term occurs only with that entity.  Terms above a threshold count as
-personal data too.  All of it runs on DataFrame functions.
+nears 1 when the term occurs only with that entity.  It is smoothed, so that one text
+is weaker evidence than many.  Terms above a threshold count as personal data too.  All of it runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ PATTERNS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+"),
 }
 TERM = r"\p{Lu}[\p{L}\p{M}'’-]{2,}+"
+#: Words in lower case, and terms inside a word: where else a term occurs.
+WORD = r"\p{L}[\p{L}\p{M}'’-]{2,}+"
+INNER_TERM = rf"(?<=[\p{{L}}\p{{M}}'’-]){TERM}"
 REPLACEMENTS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[NAME]"}
 
 
@@ -63,14 +66,14 @@ def _found(kind: str) -> Column:
 
 
 def _terms_near(kind: str) -> Column:
-    """``entity, term, start, end`` for each capitalised term beside a span."""
+    """``entity, term, start, end`` for each capitalised term, in lower case, beside a span."""
 
     def near(span: Column) -> Column:
         entity = F.concat_ws(":", F.lit(kind), F.lower(span["value"]))
 
         def beside(side: Column, at: Column) -> Column:
             place = lambda t: F.struct(
-                entity.alias("entity"), t["value"].alias("term"), (t["start"] + at).alias("start"), (t["end"] + at).alias("end")
+                entity.alias("entity"), F.lower(t["value"]).alias("term"), (t["start"] + at).alias("start"), (t["end"] + at).alias("end")
             )
             return F.transform(matches(side, TERM), place)
 
@@ -79,40 +82,42 @@ def _terms_near(kind: str) -> Column:
     return F.flatten(F.transform(F.col(kind), near))
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``digest, start, end`` of terms that disclose an entity beside them.
 
     ``found`` comes from :func:`find_personal_data` over the same ``docs``.  A term discloses an entity
-    if they stand within ``CONTEXT`` characters in at least ``min_texts`` different texts and their
-    mutual information reaches ``threshold`` of the entity's information content.  Copies of a text
-    count once.
+    if they stand within ``CONTEXT`` characters and their mutual information exceeds ``threshold`` of the
+    entity's information content.  It is estimated as if the term had one more text, which holds the
+    entity by chance.  A term's texts are those with the word in any case, so that an ordinary word
+    that begins a sentence isn't taken for a rare name.  Copies of a text count once.
     """
     some = " or ".join(f"size({kind}) > 0" for kind in PATTERNS)
     near = found.where(some).dropDuplicates(["digest"]).select("digest", F.explode(F.concat(*map(_terms_near, PATTERNS))).alias("n"))
     near = stored(near.select("digest", "n.*").distinct(), "terms_near_entities")
     with_entity = near.groupBy("entity").agg(F.countDistinct("digest").alias("n_entity"))
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both")).where(F.col("n_both") >= min_texts)
+    pairs = near.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"))
     pairs = stored(pairs.join(with_entity, "entity"), "term_entity_pairs")
     with_term = _texts_with_terms(docs, found, pairs.select("term").distinct())
-    total = found.select("digest").distinct().count()
-    both, entity, term = (F.greatest(F.col(c), F.lit(1)) for c in ("n_both", "n_entity", "n_term"))
-    shared = F.log(F.lit(float(max(total, 1))) * both / (entity * term))
-    content = F.log(F.lit(float(max(total, 2))) / entity)
-    disclosing = pairs.join(with_term, "term").where(shared >= threshold * content).select("entity", "term")
+    total = F.lit(float(max(found.select("digest").distinct().count(), 1)))
+    by_chance = F.col("n_entity") / total
+    given_term = (F.col("n_both") + by_chance) / (F.col("n_term") + 1)
+    tells = F.log(given_term / by_chance) > -threshold * F.log(by_chance)
+    disclosing = pairs.join(with_term, "term").where(tells).select("entity", "term")
     return near.join(disclosing, ["entity", "term"], "left_semi").select("digest", "start", "end").distinct()
 
 
 def _texts_with_terms(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term, n_term``: how many different texts of ``docs`` have each of ``terms``."""
+    """``term, n_term``: how many different texts of ``docs`` have each of ``terms``, in any case."""
     # Each of c copies counts 1/c, so only the digests of copied texts are joined, not all texts.
     copied = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copied_texts")
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+    inner = F.transform(F.regexp_extract_all("text", F.lit(INNER_TERM), F.lit(0)), F.lower)
+    words = F.array_union(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), inner)
     rows = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), words.alias("words")).join(copied, "digest", "left")
     each = rows.select(F.explode("words").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     return each.groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).join(terms, "term", "left_semi")
 
 
-def personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
+def personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Personal data of every row of ``docs`` (``doc_id, text``): counts, ``base_sha256``, ``spans``.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count pattern matches; ``base_sha256`` is the digest
@@ -121,7 +126,7 @@ def personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -
     rows each get a row; other columns are ignored.
     """
     found = stored(find_personal_data(docs), "personal_data")
-    added = disclosing_terms(docs, found, threshold, min_texts).groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("term"))
+    added = disclosing_terms(docs, found, threshold).groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("term"))
     base = F.concat(*(labelled(F.col(kind), kind) for kind in PATTERNS))
     all_spans = F.concat(F.col("base"), F.coalesce(labelled(F.col("term"), "term"), F.array().cast("array<string>")))
     return (
@@ -136,13 +141,13 @@ def personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -
     )
 
 
-def without_personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
+def without_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, all columns kept.
 
     Overlapping spans are replaced once, by the kind of the first.  A null text stays null.
     """
     found = stored(find_personal_data(docs), "personal_data")
-    added = disclosing_terms(docs, found, threshold, min_texts)
+    added = disclosing_terms(docs, found, threshold)
     place = lambda kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(REPLACEMENTS[kind]).alias("tag")))
     per_text = found.dropDuplicates(["digest"]).select("digest", F.explode(F.concat(*map(place, PATTERNS))).alias("s")).select("digest", "s.*")
     per_text = per_text.unionByName(added.withColumn("tag", F.lit(REPLACEMENTS["term"])))
