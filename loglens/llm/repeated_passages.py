@@ -3,7 +3,8 @@
 1. Every run of ``length`` words has an anchor, its short run of words with the smallest hash, so
    equal runs have equal anchors wherever they stand.  Anchors of one document only are dropped.
 2. The words around the others are dealt by anchor to shards.  Equal surroundings go on as one,
-   with the smallest document id, before they are shuffled.
+   with the smallest document id, before they are shuffled.  Those of very frequent anchors are
+   taken apart into their runs, which are dealt by their own hashes.
 3. Each shard builds an FM-index of its surroundings.  Backward search finds every run of
    ``length`` words in it, and the suffixes found tell the first document that has the run.
 4. Words inside a run that an earlier document has are removed.
@@ -25,8 +26,10 @@ from loglens.llm.stored import stored
 from loglens.llm.words import RangeHashes, Words, windows
 
 ANCHOR_WORDS = 7
-#: Words of the surroundings that one index holds, unless those of a single anchor are more.
+#: Words of the surroundings that one index holds, besides those of its last anchor.
 INDEX_WORDS = 1_500_000
+#: The most places of an anchor whose surroundings stay whole and go to one index.
+ANCHOR_PLACES = 20_000
 #: Surroundings that a task holds to combine equal ones before the shuffle.
 COMBINED_ROWS = 400_000
 #: Stands for a missing ``doc_id``: such rows come after all others.
@@ -63,8 +66,10 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
             keys, begin, _, _ = _anchors(words, length)
             yield pa.RecordBatch.from_arrays([pa.array(keys), ids.take(pa.array(words.doc[begin]))], ["key", "doc_id"])
 
-    keys = rows.mapInArrow(anchors, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = IdFilter.of(keys.where("first < last").select("key"))
+    keys = rows.mapInArrow(anchors, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("places"))
+    keys = stored(keys.where("first < last").select("key", (F.col("places") > ANCHOR_PLACES).alias("frequent")), "shared_anchors")
+    shared = IdFilter.of(keys.select("key"))
+    frequent = IdFilter.of(keys.where("frequent").select("key"))  # others that pass are taken apart for nothing, everywhere alike
 
     def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Of each block's shared anchors: keys, digests of the words around, their bounds, documents; then all words."""
@@ -73,8 +78,11 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
             keys, begin, end, hashes = _anchors(words, length)
             wanted = shared.has(keys)
             keys, begin, end = keys[wanted], begin[wanted], end[wanted]
+            apart = frequent.has(keys)
+            begin, end, single = _taken_apart(begin, end, apart, length)
             doc = words.doc[begin]
             part = RangeHashes(hashes)(begin, end).view(np.int64)
+            keys = np.r_[keys[~apart], part[single:]]
             yield keys, part, begin, end, ids.take(pa.array(doc)).to_numpy(), begin - words.first[doc], hashes
 
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +123,14 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
     return hits.select("doc_id", runs.alias("starts"))
 
 
+def _taken_apart(begin: np.ndarray, end: np.ndarray, apart: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Bounds of the surroundings that stay whole, then of each run of the others, and where those begin."""
+    runs = end[apart] - begin[apart] - length + 1
+    before = np.cumsum(runs) - runs
+    first = np.repeat(begin[apart] - before, runs) + np.arange(runs.sum())
+    return np.r_[begin[~apart], first], np.r_[end[~apart], first + length], int((~apart).sum())
+
+
 def _first_of_equal(part: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     """Where each distinct ``part`` stands with its smallest document id."""
     order = np.lexsort((doc_id, part))

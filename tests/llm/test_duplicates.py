@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from loglens.llm import connected as connected_module
+from loglens.llm import repeated_passages as repeated_passages_module
 from loglens.llm.connected import connected
 from loglens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from loglens.llm.jaccard_join import near_duplicate_groups
@@ -83,8 +85,7 @@ def test_a_second_batch_is_compared_with_the_index(spark):
     assert all(r.kept for r in first) and (second[8].kept, second[8].keep_id, second[9].kept) == (False, 1, True)
 
 
-def test_words_of_passages_that_an_earlier_document_has_go(spark):
-    rows, length = documents(), 13
+def cut_by_brute_force(rows, length):
     earliest = {}
     order = lambda i: float("inf") if i is None else i
     for i, text, _ in rows:
@@ -97,10 +98,39 @@ def test_words_of_passages_that_an_earlier_document_has_go(spark):
         words = words_of(text)
         gone = {k + d for k in range(len(words) - length + 1) if earliest[tuple(words[k : k + length])] < order(i) for d in range(length)}
         expected.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
+    return expected
+
+
+def test_words_of_passages_that_an_earlier_document_has_go(spark):
+    rows, length = documents(), 13
+    expected = cut_by_brute_force(rows, length)
     found = without_repeated_passages(spark.createDataFrame(rows, SCHEMA), length).collect()
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected)) and any(n for _, _, n, _ in expected)
 
 
+def test_a_phrase_between_ever_other_words_is_dealt_to_many_shards(spark, monkeypatch):
+    shards, most = repeated_passages_module._shards, 20
+
+    def bounded(batches):
+        batches = list(batches)
+        places = Counter(key for batch in batches for key in batch.column(0).to_pylist())
+        assert max(places.values(), default=0) <= most
+        return shards(batches)
+
+    monkeypatch.setattr(repeated_passages_module, "_shards", bounded)
+    monkeypatch.setattr(repeated_passages_module, "ANCHOR_PLACES", most, raising=False)
+    pick, rows = random.Random(8), []
+    for i in range(400):
+        around = [f"u{pick.random()}" for _ in range(30)]
+        phrase = [f"phrase{i % 10}_{k}" for k in range(7)]
+        # Some share more than the phrase: the words before or behind it.
+        before, behind = ([f"{side}{i % 10}_{k}" for k in range(pick.choice([0, 0, 3, 8]))] for side in "ab")
+        rows.append((i, " ".join(around[:15] + before + phrase + behind + around[15:]), 0))
+    expected = cut_by_brute_force(rows, 13)
+    found = without_repeated_passages(spark.createDataFrame(rows, SCHEMA), 13).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected)) and any(n for _, _, n, _ in expected)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert [f(none).count() for f in (near_duplicate_groups, exact_duplicates, without_repeated_passages)] == [0, 0, 0]
