@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +55,10 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
-    """``doc_id, starts``: first words of runs of ``length`` words that a document with a smaller id has too.
+    """``doc_id, digest, starts``: first words of runs of ``length`` words that a document with a smaller id has too.
 
-    A document can have several rows.  A missing ``doc_id`` (in and out) is ``LAST``.
+    ``digest`` tells texts with the same ``doc_id`` apart (see :func:`_digests`).  A document can have
+    several rows.  A missing ``doc_id`` (in and out) is ``LAST``.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
@@ -72,7 +74,7 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
     frequent = IdFilter.of(keys.where("frequent").select("key"))  # others that pass are taken apart for nothing, everywhere alike
 
     def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """Of each block's shared anchors: keys, digests of the words around, their bounds, documents; then all words."""
+        """Of each block's shared anchors: keys, digests of the words around, their bounds, documents, texts' digests; then all words."""
         for ids, texts in text_blocks(batches):
             words = Words(texts)
             keys, begin, end, hashes = _anchors(words, length)
@@ -83,15 +85,15 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
             doc = words.doc[begin]
             part = RangeHashes(hashes)(begin, end).view(np.int64)
             keys = np.r_[keys[~apart], part[single:]]
-            yield keys, part, begin, end, ids.take(pa.array(doc)).to_numpy(), begin - words.first[doc], hashes
+            yield keys, part, begin, end, ids.take(pa.array(doc)).to_numpy(), _digests(texts)[doc], begin - words.first[doc], hashes
 
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part, _, _, doc_id, start, _ in surroundings(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(doc_id), pa.array(start)], ["part", "doc_id", "start"])
+        for _, part, _, _, doc_id, digest, start, _ in surroundings(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (part, doc_id, digest, start))], ["part", "doc_id", "digest", "start"])
 
     def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for keys, part, begin, end, doc_id, _, hashes in surroundings(batches):
+        for keys, part, begin, end, doc_id, _, _, hashes in surroundings(batches):
             one = _first_of_equal(part, doc_id)
             short = (hashes >> np.uint64(32)).astype("<u4").tobytes()
             words = np.array([short[4 * a : 4 * b] for a, b in zip(begin[one].tolist(), end[one].tolist())] + [None], object)[:-1]
@@ -104,7 +106,7 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
             yield _combined(held)
 
     # Reading the texts again costs less than keeping the surroundings of all anchors.
-    around = rows.mapInArrow(places, "part long, doc_id long, start long")
+    around = rows.mapInArrow(places, "part long, doc_id long, digest long, start long")
     in_words = rows.mapInArrow(contents, "key long, part long, doc_id long, words binary")
     # Dealt by key alone, equal surroundings meet too: one shuffle serves both.
     distinct = in_words.repartition("key").groupBy("key", "part", "words").agg(F.min("doc_id").alias("first"))
@@ -118,9 +120,14 @@ def repeated_runs(docs: DataFrame, length: int = 13) -> DataFrame:
 
     found = sharded.mapInArrow(search, "part long, offset long, earliest long")
     per_part = found.groupBy("part").agg(F.collect_list(F.struct("offset", "earliest")).alias("runs"), F.min("earliest").alias("earliest"))
-    hits = around.select("part", "doc_id", "start").join(per_part, "part").where("earliest < doc_id")
+    hits = around.select("part", "doc_id", "digest", "start").join(per_part, "part").where("earliest < doc_id")
     runs = F.transform(F.filter("runs", lambda r: r["earliest"] < F.col("doc_id")), lambda r: r["offset"] + F.col("start"))
-    return hits.select("doc_id", runs.alias("starts"))
+    return hits.select("doc_id", "digest", runs.alias("starts"))
+
+
+def _digests(texts: list[bytes]) -> np.ndarray:
+    """64 bits of each text's digest."""
+    return np.frombuffer(b"".join(blake2b(text, digest_size=8).digest() for text in texts), "<i8")
 
 
 def _taken_apart(begin: np.ndarray, end: np.ndarray, apart: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -192,7 +199,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     text has no words.  Other columns are ignored.
     """
     runs = repeated_runs(docs, length)
-    cuts = stored(runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")), "repeated_runs")
+    cuts = stored(runs.groupBy("doc_id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")), "repeated_runs")
     touched = IdFilter.of(cuts.select("doc_id"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
@@ -208,7 +215,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
                 yield from _kept([(ids, texts)], batch.column(2).slice(place, len(texts)), length)
                 place += len(texts)
 
-    maybe = rows.mapInArrow(lambda batches: map(touched.apply, batches), "doc_id long, text binary").join(cuts, "doc_id", "left")
+    def with_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_blocks(map(touched.apply, batches)):
+            yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary()), pa.array(_digests(texts))], ["doc_id", "text", "digest"])
+
+    maybe = rows.mapInArrow(with_digests, "doc_id long, text binary, digest long").join(cuts, ["doc_id", "digest"], "left")
     result = rows.mapInArrow(whole, schema).union(maybe.select("doc_id", "text", "starts").mapInArrow(cut, schema))
     return result.withColumn("doc_id", F.when(F.col("doc_id") < LAST, F.col("doc_id")))
 

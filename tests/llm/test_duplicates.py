@@ -108,6 +108,13 @@ def test_words_of_passages_that_an_earlier_document_has_go(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected)) and any(n for _, _, n, _ in expected)
 
 
+def test_texts_without_an_id_or_with_the_same_one_are_cut_apart(spark):
+    passage, other, clean = (" ".join(f"{c}{i}" for i in range(40)) for c in "pqr")
+    rows = [(1, passage, 0), (None, passage + " end", 0), (None, clean, 0), (7, "start " + passage, 0), (7, other, 0)]
+    found = without_repeated_passages(spark.createDataFrame(rows, SCHEMA), 13).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, cut_by_brute_force(rows, 13)))
+
+
 def test_a_phrase_between_ever_other_words_is_dealt_to_many_shards(spark, monkeypatch):
     shards, most = repeated_passages_module._shards, 20
 
