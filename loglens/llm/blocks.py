@@ -8,6 +8,8 @@ import pyarrow as pa
 
 #: Text bytes of a block, unless one document alone is longer.
 BLOCK_BYTES = 2_000_000
+#: Texts of a block.  Shingle sets keep a text's number in 14 bits.
+BLOCK_TEXTS = 10_000
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, list[bytes]]]:
@@ -16,7 +18,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         start, size, block = 0, 0, []
         for i, text in enumerate(texts):
             text = text.as_py() or b""
-            if block and size + len(text) > block_bytes:
+            if block and (size + len(text) > block_bytes or len(block) == BLOCK_TEXTS):
                 yield ids.slice(start, len(block)), block
                 start, size, block = i, 0, []
             block.append(text)

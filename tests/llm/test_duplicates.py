@@ -5,14 +5,17 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from loglens.llm import connected as connected_module
 from loglens.llm import repeated_passages as repeated_passages_module
+from loglens.llm.blocks import text_blocks
 from loglens.llm.connected import connected
 from loglens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from loglens.llm.jaccard_join import near_duplicate_groups
 from loglens.llm.repeated_passages import without_repeated_passages
+from loglens.llm.shingles import ShingleSets
 
 SCHEMA = "doc_id long, text string, key int"
 
@@ -67,6 +70,14 @@ def test_components_across_tasks(spark, monkeypatch, task_edges):
     assert found == {i: 0 for i in range(151)} | {1000 + i: 1000 for i in range(80)}
 
 
+def test_shingle_sets_of_many_short_texts_stay_apart():
+    texts = [b"a b c d"] * 40_000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    blocks = list(text_blocks([batch]))
+    assert [i for ids, _ in blocks for i in ids.to_pylist()] == list(range(len(texts)))
+    assert all((ShingleSets.of_texts(block, 3).sizes == 2).all() for _, block in blocks)
+
+
 def test_one_row_of_each_equal_text_stays(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA)
