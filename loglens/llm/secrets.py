@@ -93,14 +93,14 @@ def secrets(docs: DataFrame, least_ratio: float = 0.0) -> DataFrame:
 
     ``n_assign``, ``n_access`` and ``n_hex`` count pattern matches; ``base_sha256`` is the digest of their
     ``kind:start:end`` by start, then kind, joined by commas.  ``spans`` lists them with the random
-    strings (kind ``random``) outside them whose mean log-likelihood ratio is at least ``least_ratio``.
+    strings (kind ``random``) outside them whose mean log-likelihood ratio is above ``least_ratio``; without any known form to learn from, there are none.
     Null and empty texts have none; repeated rows each get a row; other columns are ignored.
     """
     found = stored(find_secret_forms(docs), "secret_forms")
     ratios = train_string_models(found)
     base = F.concat(*(_places(kind, i) for i, kind in enumerate(PATTERNS)))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    random = F.filter("candidate", lambda s: apart(s) & (randomness(s["value"], ratios) >= least_ratio))
+    random = F.filter("candidate", lambda s: apart(s) & (randomness(s["value"], ratios) > least_ratio))
     return (
         found.withColumn("base", F.array_sort(base))
         .withColumn("candidate", random)
