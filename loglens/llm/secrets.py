@@ -1,8 +1,8 @@
 """Secrets in text: known forms by pattern, and random strings by character Markov models.
 
 One model learns the character pairs of strings that the patterns confirm as secrets,
-the other those of the words around them.  A long string with digits is a secret when
-the first explains it clearly better.  All of it runs on DataFrame functions.
+the other those of the words around them.  A long string is a secret when the first
+explains it better.  All of it runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ PATTERNS = {
     "hex": "(?<![0-9a-f])[0-9a-f]{32,}+",
 }
 LEAST = {"assign": 8, "access": 16, "hex": 32}
-#: Strings that the models judge: at least 20 characters of common encodings, one of them a digit.
-CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Strings that the models judge: at least 16 characters of common encodings, one of them a letter.
+#: Those with digits but no letter have at least 20, as shorter ones are mostly card and account numbers.
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?:(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+|(?=[+/_=-]*+[0-9])[0-9+/_=-]{20,}+)"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
