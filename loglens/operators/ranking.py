@@ -37,6 +37,25 @@ def top_k_per_group(
     return ranked.select(*group, rank_col, *[c for c in df.columns if c not in group])
 
 
+def numbered(df: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
+    """``df`` with the column ``name``: 1, 2, 3 and so on in ``order``, without gaps over the whole table.
+
+    Rows are dealt to tasks by ranges of ``order`` and sorted there, so no task sees all of them.
+    Only the number of rows in each range, one figure a task, is added up in one place.  The order
+    should tell rows apart: those that tie in all of it stay together and get numbers in any order.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = sorted_ranges.withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    task = F.shiftright("_at", 33)  # the upper bits of the id number the task, the lower ones its rows
+    sizes = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")
+    starts = sizes.select("_task", before.alias("_before"))
+    position = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    joined = placed.withColumn("_task", task).join(F.broadcast(starts), "_task")  # a row a task
+    return joined.select(*df.columns, position.alias(name))
+
+
 # Flipping the sign bit maps signed 64-bit order onto unsigned bit-pattern order.
 _SIGN_BIT = -(2**63)
 
