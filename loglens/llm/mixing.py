@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 PART_ROWS = 5_000
 #: Blocks of a shard, about.
 SHARD_BLOCKS = 4_096
+#: Shards whose slots one task fills, about.
+TASK_SHARDS = 16
 #: Shards that one task draws for.
 DRAWN_SHARDS = 4_096
 #: ``count`` of a source's blocks, from number ``first`` on, go to the shards from ``low`` to before ``high``.
@@ -138,6 +140,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
     all_shards = owed.select("key", "seed", "blocks", F.lit(0).cast("long").alias("low"), F.lit(shards).cast("long").alias("high"), F.lit(0).cast("long").alias("first"), "count")
     ranges = all_shards.mapInArrow(_deal(DRAWN_SHARDS), DRAWS).repartition("key", "low")
     drawn = ranges.mapInArrow(_deal(1), DRAWS).withColumnRenamed("low", "shard").drop("high")
+    # A shard's rows are few but stand for thousands of slots: tasks and the join below go by shards, not by the rows' bytes.
+    drawn = drawn.repartition(1 + shards // TASK_SHARDS, "shard")
     in_shard = Window.partitionBy("shard")
     taken_before = F.sum("count").over(in_shard.orderBy("key")) - F.col("count")
     slots = drawn.select("*", taken_before.alias("before"), F.sum("count").over(in_shard).alias("size")).mapInArrow(_slots, SLOTS)
@@ -152,7 +156,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
 
     about = parts.select("key", "part", "first_block").join(sources.select("key", F.col("size").alias("source_size"), "target"), "key")
     pieces = pieces.join(about, ["key", "part"]).withColumn("block", F.col("first_block") + F.col("in_part"))
-    return pieces.join(slots, ["key", "block"], "left").select(
+    return pieces.join(slots.hint("merge"), ["key", "block"], "left").select(
         "doc_id",
         F.expr("if(key = '', null, substring(key, 2))").alias("source"),
         F.concat_ws("-", "part", "row").alias("row"),
