@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k_per_group
@@ -64,3 +64,30 @@ def hash_sample(df: DataFrame, group: list[str], per_group: int, seed: int, key:
     return picked.drop("_h")
 
 
+#: Base-2 logarithm of the hashes that a sketch keeps: 128 KB at most, with a standard error of 0.8%.
+SKETCH_SIZE = 14
+
+
+def daily_sketches(df: DataFrame, col: str) -> DataFrame:
+    """(day, sketch): a mergeable summary of each day's distinct non-null ``col`` values, of bounded size."""
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))  # sketches leave out empty strings
+    return df.groupBy("day").agg(F.theta_sketch_agg(value, F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def distinct_in_periods(daily: DataFrame, periods: DataFrame) -> DataFrame:
+    """(first_day, last_day, distinct_est, returning_est) for each of ``periods`` (period, first_day, last_day).
+
+    ``daily`` comes from :func:`daily_sketches`; several rows of a day are taken together.  ``returning_est``
+    is how many of the period's values the period before it, by number, had too; null for the first.
+    """
+    days = periods.select("period", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    merged = daily.join(days, "day").groupBy("period").agg(F.theta_union_agg("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    in_order = Window.orderBy("period")  # a row a period
+    each = periods.join(merged, "period", "left").select("*", F.lag("sketch").over(in_order).alias("_before"), F.lag("period").over(in_order).alias("_earlier"))
+    both = F.when(F.col("sketch").isNotNull() & F.col("_before").isNotNull(), F.theta_sketch_estimate(F.theta_intersection("sketch", "_before")))
+    return each.select(
+        "first_day",
+        "last_day",
+        F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).alias("distinct_est"),
+        F.when(F.col("_earlier").isNotNull(), F.coalesce(both, F.lit(0))).alias("returning_est"),
+    )

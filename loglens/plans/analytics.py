@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.logfields import local_time, referrer, response_micros, user_agent
-from loglens.operators import breakdowns, catalogue, timeseries
+from loglens.operators import breakdowns, catalogue, templates, timeseries
 from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log
 from loglens.sources import tables
 
@@ -149,6 +149,11 @@ def query_parameter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.query_parameters(log(spark, tables_dir, ["path"]))
 
 
+def url_templates(spark: SparkSession, tables_dir: str, max_values: int = 20) -> DataFrame:
+    """(path, template, hits): requested paths grouped by the kind of page, as in /forum/thread/*."""
+    return templates.url_templates(log(spark, tables_dir, ["path", "status"]), max_values)
+
+
 def scanner_clients(spark: SparkSession, tables_dir: str, min_paths: int = 20) -> DataFrame:
     """(host, not_found_paths, hits, not_found_share) for clients probing many missing paths."""
     return breakdowns.scanners(log(spark, tables_dir, ["host", "path", "status"]), min_paths)

@@ -11,26 +11,26 @@ from loglens.plans.inputs import LOG_SQL, log
 from loglens.sources import tables
 
 
-def _timed_rows(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
+def timed_rows(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
     rows = log(spark, tables_dir, ["host", "event_time", *fields], with_time=True)
     return rows.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())
 
 
 def sessionize_clients(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
     """(file_name, byte_offset, host, session_start, seq) for every timed request."""
-    out = sessions.sessionize(_timed_rows(spark, tables_dir, []), gap_minutes)
+    out = sessions.sessionize(timed_rows(spark, tables_dir, []), gap_minutes)
     return out.select("file_name", "byte_offset", "host", "session_start", "seq")
 
 
 def session_summary(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
     """One row per client session: end, requests, bytes, entry and exit path, distinct paths."""
-    rows = sessions.sessionize(_timed_rows(spark, tables_dir, ["path", "bytes"]), gap_minutes, keep=["path", "bytes"])
+    rows = sessions.sessionize(timed_rows(spark, tables_dir, ["path", "bytes"]), gap_minutes, keep=["path", "bytes"])
     return sessions.session_summaries(rows)
 
 
 def path_transitions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
     """(from_path, to_path, transitions, sessions) for consecutive requests within sessions."""
-    return sessions.transitions(_timed_rows(spark, tables_dir, ["path"]), gap_minutes)
+    return sessions.transitions(timed_rows(spark, tables_dir, ["path"]), gap_minutes)
 
 
 def landing_exit_pages(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
@@ -42,12 +42,12 @@ def section_funnel(
     spark: SparkSession, tables_dir: str, steps: list[str] = ("home", "docs", "shop"), gap_minutes: float = 30
 ) -> DataFrame:
     """(step, section, sessions, share): how many sessions get through a sequence of site sections."""
-    rows = sessions.sessionize(_timed_rows(spark, tables_dir, ["path"]), gap_minutes, keep=["path"])
+    rows = sessions.sessionize(timed_rows(spark, tables_dir, ["path"]), gap_minutes, keep=["path"])
     return sessions.funnel(section_of_rows(rows, tables.site_pages(spark, tables_dir)), list(steps))
 
 
 # DuckDB SQL stating what each job returns (with the default 30-minute gap).
-_SESSIONS_SQL = f"""
+SESSIONS_SQL = f"""
 WITH r AS (
   SELECT file_name, byte_offset, host, event_time, path, bytes,
     lag(event_time) OVER (PARTITION BY host ORDER BY event_time, file_name, byte_offset) AS prev
@@ -62,7 +62,7 @@ SELECT *, min(event_time) OVER (PARTITION BY host, sid) AS session_start,
 FROM s
 """
 
-SESSIONIZE_SQL = f"SELECT file_name, byte_offset, host, session_start, seq FROM ({_SESSIONS_SQL})"
+SESSIONIZE_SQL = f"SELECT file_name, byte_offset, host, session_start, seq FROM ({SESSIONS_SQL})"
 
 SESSION_SUMMARY_SQL = f"""
 SELECT host, session_start, max(event_time) AS session_end, count(*) AS requests,
@@ -70,14 +70,14 @@ SELECT host, session_start, max(event_time) AS session_end, count(*) AS requests
   arg_min_null(path, (event_time, file_name, byte_offset)) AS entry_path,
   arg_max_null(path, (event_time, file_name, byte_offset)) AS exit_path,
   count(DISTINCT path) AS distinct_paths
-FROM ({_SESSIONS_SQL}) GROUP BY host, session_start
+FROM ({SESSIONS_SQL}) GROUP BY host, session_start
 """
 
 PATH_TRANSITIONS_SQL = f"""
 SELECT from_path, to_path, count(*) AS transitions, count(DISTINCT (host, session_start)) AS sessions FROM (
   SELECT host, session_start, split_part(path, '?', 1) AS to_path,
     split_part(lag(path) OVER (PARTITION BY host, session_start ORDER BY seq), '?', 1) AS from_path
-  FROM ({_SESSIONS_SQL})
+  FROM ({SESSIONS_SQL})
 ) WHERE from_path IS NOT NULL AND to_path IS NOT NULL GROUP BY ALL
 """
 
@@ -94,7 +94,7 @@ SECTION_FUNNEL_SQL = f"""
 WITH r AS (
   SELECT host, session_start, seq,
     CASE WHEN p.path IS NULL THEN 'unknown' WHEN p.section IS NULL THEN 'unassigned' ELSE p.section END AS section
-  FROM ({_SESSIONS_SQL}) l LEFT JOIN site_pages p ON p.path = split_part(l.path, '?', 1) WHERE l.path IS NOT NULL
+  FROM ({SESSIONS_SQL}) l LEFT JOIN site_pages p ON p.path = split_part(l.path, '?', 1) WHERE l.path IS NOT NULL
 ),
 a AS (SELECT host, session_start, min(seq) AS at FROM r WHERE section = 'home' GROUP BY ALL),
 b AS (SELECT host, session_start, min(seq) AS at FROM r JOIN a USING (host, session_start) WHERE section = 'docs' AND seq > a.at GROUP BY ALL),
