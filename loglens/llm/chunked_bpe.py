@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loglens.llm.blocks import text_blocks
 from loglens.llm.word_encoder import byte_signs
@@ -30,6 +32,8 @@ CHUNK_BITS = 11
 MIN_BREAKS = 8
 #: Text bytes of chunks that a worker remembers; beyond it, it starts afresh.
 REMEMBERED_BYTES = 24_000_000
+#: White space in a row that goes to the tokenizers library; tiktoken fails from about a million on.
+LONG_SPACE = 100_000
 
 
 class Chunk:
@@ -64,6 +68,9 @@ class ChunkEncoder:
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.bpe = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.special = [s.encode() for s in special]
+        self.plain = Tokenizer.from_file(tokenizer_file)
+        self.plain.no_truncation()
+        self.plain.no_padding()
         self.token_bytes = [b""] * self.bpe.n_vocab
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self.token_bytes[i] = token
@@ -109,6 +116,8 @@ class ChunkEncoder:
 
     def _ids(self, data: bytes) -> np.ndarray:
         text = data.decode("utf-8", "replace")
+        if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):  # too long a run for the faster encoder
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.int64)
         found = any(s in data for s in self.special)
         ids = self.bpe.encode(text, allowed_special="all") if found else self.bpe.encode_ordinary(text)
         return np.array(ids, np.int64)

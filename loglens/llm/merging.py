@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 NO_PAIR = np.int32(2**31 - 1)
+#: Symbols of a sequence that is worth cutting.
+LONG = 256
 
 
 class PairMerges:
@@ -30,6 +32,7 @@ class PairMerges:
         self.one_by_one[left[own[left] > rank]] = True
         self.one_by_one[right[own[right] > rank]] = True
         self._levels = _hash_levels(self.keys)
+        self.side_by_side = np.unique(_ends(left, right, merged, n_symbols) @ np.array([n_symbols, 1]))
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Index of each pair's rule, -1 without one; negative symbols join nothing."""
@@ -44,6 +47,18 @@ class PairMerges:
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols left of every sequence, end to end, and each sequence's number of them."""
+        if len(lengths) and lengths.max() > LONG:
+            # No merge crosses two symbols that stand side by side in no merged one: these cut a sequence
+            # into many short ones, as rounds over a long one would take time with its length squared.
+            sequence = np.repeat(np.arange(len(lengths)), lengths)
+            pairs = symbols[:-1].astype(np.int64) * self.n_symbols + symbols[1:]
+            apart = (sequence[1:] != sequence[:-1]) | ~np.isin(pairs, self.side_by_side)
+            starts = np.flatnonzero(np.r_[True, apart])
+            ids, left = self._merge(symbols, np.diff(np.r_[starts, len(symbols)]))
+            return ids, np.bincount(sequence[starts], left, len(lengths)).astype(np.int64)
+        return self._merge(symbols, lengths)
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = len(lengths)
         out_lengths = np.zeros(n, np.int64)
         done_ids, done_owner = [], []
@@ -102,6 +117,17 @@ class PairMerges:
         return at[np.where(alone, first, offset % 2 == 0)]
 
 
+def _ends(left: np.ndarray, right: np.ndarray, merged: np.ndarray, n_symbols: int) -> np.ndarray:
+    """For each rule, the single symbols on both sides of where it joins its two."""
+    first, last = np.arange(n_symbols), np.arange(n_symbols)
+    while True:  # as often as merged symbols are nested
+        new_first, new_last = first.copy(), last.copy()
+        new_first[merged], new_last[merged] = first[left], last[right]
+        if np.array_equal(first, new_first) and np.array_equal(last, new_last):
+            return np.column_stack([last[left], first[right]])
+        first, last = new_first, new_last
+
+
 def _hash_levels(keys: np.ndarray):
     """Hash tables that hold every key's index: a key whose slot is taken goes to the next one."""
     levels, left, multiplier = [], np.arange(len(keys)), 0x9E3779B97F4A7C15

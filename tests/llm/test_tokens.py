@@ -53,6 +53,18 @@ def test_chunks_are_joined_exactly_and_decode_to_the_text(folder, monkeypatch):
     assert [encoder.decode(ids) for ids in encoded] == texts()
 
 
+@pytest.mark.parametrize("kind", ["spaces", "letters", "one letter"])
+def test_very_long_texts(folder, kind):
+    pick = random.Random(5)
+    text = {"spaces": lambda: "a" + " " * 2_000_000 + "b", "letters": lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=1_000_000)), "one letter": lambda: "a" * 1_000_000}[kind]()
+    file = lambda name: os.path.join(folder, name)
+    raw = [text.encode()]
+    assert PieceCounter(file("piece_bpe_32k.model")).count(raw) == [len(SentencePieceProcessor(model_file=file("piece_bpe_32k.model")).encode(text))]
+    library = lambda name: Tokenizer.from_file(file(name)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WordEncoder(file("word_bpe_49k.json")).encode(raw)[0], "<u4").tolist() == library("word_bpe_49k.json")
+    assert ChunkEncoder(file("byte_bpe_50k.json")).encode(raw)[0].tolist() == library("byte_bpe_50k.json")
+
+
 def test_rows_with_nulls_repeats_and_other_columns(spark, folder):
     docs = spark.createDataFrame([(1, None, 7), (1, "a b", 8), (None, "", 9)], "doc_id long, text string, n_tokens int")
     counted = token_counts(docs, os.path.join(folder, "piece_bpe_32k.model"), limit=1).collect()
