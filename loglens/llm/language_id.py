@@ -92,8 +92,8 @@ class LanguageModel:
         counts = words.counts()
         order = np.argsort(-counts, kind="stable")
         firsts, counts = words.first[:-1][order], counts[order]
-        came_from = np.zeros(scores.shape, np.int8)
-        stay = np.arange(len(self.languages), dtype=np.int8)
+        came_from = np.zeros(scores.shape, np.int32)
+        stay = np.arange(len(self.languages), dtype=np.int32)
         best = np.zeros((len(order), len(self.languages)))
         active = np.searchsorted(-counts, -np.arange(counts[0] if len(counts) else 0), "left")
         for t, n in enumerate(active):
@@ -105,7 +105,7 @@ class LanguageModel:
             came_from[at] = np.where(change, top[:, None], stay)
             best[:n] = np.where(change, switched[:, None], now) + scores[at]
         state = best.argmax(axis=1)
-        labels = np.zeros(len(scores), np.int8)
+        labels = np.zeros(len(scores), np.int32)
         for t in range(len(active) - 1, -1, -1):
             at = firsts[: active[t]] + t
             labels[at] = state[: active[t]]
