@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.key_filter import with_maybe
 from loglens.llm.spans import CONTEXT, digits, labelled, matches
 from loglens.llm.stored import stored
 
@@ -112,8 +113,10 @@ def _texts_with_terms(docs: DataFrame, found: DataFrame, terms: DataFrame) -> Da
     copied = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copied_texts")
     inner = F.transform(F.regexp_extract_all("text", F.lit(INNER_TERM), F.lit(0)), F.lower)
     words = F.array_union(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), inner)
-    rows = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), words.alias("words")).join(copied, "digest", "left")
-    each = rows.select(F.explode("words").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    rows = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.explode(words).alias("term"))
+    # Nearly all words of a corpus are no candidates, and go before anything is shuffled.
+    rows = with_maybe(rows, "term", terms).where("maybe").join(copied, "digest", "left")
+    each = rows.select("term", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     return each.groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).join(terms, "term", "left_semi")
 
 
@@ -152,8 +155,14 @@ def without_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     per_text = found.dropDuplicates(["digest"]).select("digest", F.explode(F.concat(*map(place, PATTERNS))).alias("s")).select("digest", "s.*")
     per_text = per_text.unionByName(added.withColumn("tag", F.lit(REPLACEMENTS["term"])))
     places = per_text.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end", "tag"))).alias("_places"))
-    rows = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256)).join(places.withColumnRenamed("digest", "_digest"), "_digest", "left")
-    return rows.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(_replaced("text", "_places"))).select(*docs.columns)
+    places = stored(places.withColumnRenamed("digest", "_digest"), "personal_data_places")
+    # Only texts with something to replace take part in the join.
+    packed = docs.select("text", F.struct("*").alias("_row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("_digest"))
+    packed = with_maybe(packed, "_digest", places.select("_digest"))
+    clean = packed.where(~F.col("maybe")).select("_row.*")
+    rows = packed.where("maybe").join(places, "_digest", "left")
+    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(_replaced("text", "_places"))
+    return clean.union(rows.select(F.col("_row").withField("text", text).alias("_row")).select("_row.*"))
 
 
 def _replaced(text: str, places: str) -> Column:
