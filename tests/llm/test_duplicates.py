@@ -96,6 +96,13 @@ def test_a_second_batch_is_compared_with_the_index(spark):
     assert all(r.kept for r in first) and (second[8].kept, second[8].keep_id, second[9].kept) == (False, 1, True)
 
 
+def test_a_batch_that_is_given_again_keeps_its_rows(spark):
+    table = f"digests_{random.getrandbits(60)}"
+    docs = spark.createDataFrame([(i, f"text {i % 7}") for i in range(40)] + [(None, "text 3"), (None, "alone")], "doc_id long, text string")
+    first, second = (sorted(map(repr, exact_duplicates(docs, table).collect())) for _ in range(2))
+    assert first == second and sum("kept=True" in r for r in first) == 8
+
+
 def cut_by_brute_force(rows, length):
     earliest = {}
     order = lambda i: float("inf") if i is None else i
