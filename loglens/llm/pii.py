@@ -110,13 +110,17 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float = 0.8)
 def _texts_with_terms(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, n_term``: how many different texts of ``docs`` have each of ``terms``, in any case."""
     # Each of c copies counts 1/c, so only the digests of copied texts are joined, not all texts.
-    copied = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copied_texts")
+    copied = found.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copied = stored(copied.select(F.xxhash64("digest").alias("id"), "copies"), "copied_texts")
     inner = F.transform(F.regexp_extract_all("text", F.lit(INNER_TERM), F.lit(0)), F.lower)
-    words = F.array_union(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), inner)
-    rows = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.explode(words).alias("term"))
+    words = F.explode(F.array_union(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), inner)).alias("term")
+    texts = docs.select("text", F.xxhash64(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("id"))
+    texts = with_maybe(texts, "id", copied.select("id")).withColumnRenamed("maybe", "has_copies")
     # Nearly all words of a corpus are no candidates, and go before anything is shuffled.
-    rows = with_maybe(rows, "term", terms).where("maybe").join(copied, "digest", "left")
-    each = rows.select("term", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    candidates = lambda rows: with_maybe(rows, "term", terms).where("maybe")
+    alone = candidates(texts.where("not has_copies").select(words)).select("term", F.lit(1.0).alias("share"))
+    others = candidates(texts.where("has_copies").select("id", words)).join(copied, "id", "left")
+    each = alone.union(others.select("term", 1 / F.coalesce("copies", F.lit(1))))
     return each.groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).join(terms, "term", "left_semi")
 
 
