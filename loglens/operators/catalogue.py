@@ -57,13 +57,22 @@ def section_of_rows(log: DataFrame, pages: DataFrame) -> DataFrame:
     return rows.join(catalogue, "request_path", "left").withColumn("section", section).drop("listed")
 
 
+def daily_path_hits(log_with_day: DataFrame) -> DataFrame:
+    """(request_path, day, n): rows per request path, or null without one, and day."""
+    return log_with_day.groupBy(strip_query(F.col("path")).alias("request_path"), "day").agg(F.count(F.lit(1)).alias("n"))
+
+
 def section_daily_hits(log_with_day: DataFrame, pages: DataFrame) -> DataFrame:
     """(section, day, hits): requests per catalogue section and day.
 
     Rows are counted per (request path, day) before meeting the catalogue, so
     the join sees one row per path and day however hot the path is.
     """
-    per_path_day = with_request_path(log_with_day).groupBy("request_path", "day").agg(F.count(F.lit(1)).alias("n"))
+    return in_sections(daily_path_hits(log_with_day.where(F.col("path").isNotNull())), pages)
+
+
+def in_sections(per_path_day: DataFrame, pages: DataFrame) -> DataFrame:
+    """(section, day, hits) from :func:`daily_path_hits`."""
     catalogue = pages.select(F.col("path").alias("request_path"), "section", F.lit(True).alias("listed"))
     section = (
         F.when(F.col("listed").isNull(), "unknown").when(F.col("section").isNull(), "unassigned").otherwise(F.col("section"))

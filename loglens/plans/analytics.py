@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.logfields import local_time, referrer, response_micros, user_agent
-from loglens.operators import breakdowns, catalogue, templates, timeseries
+from loglens.operators import breakdowns, catalogue, levels, templates, timeseries
 from loglens.plans.inputs import LOG_SQL, TIMED_LOG_SQL, log
 from loglens.sources import tables
+from loglens.sources.scratch import checkpoint_root
 
 # The site's own host name, excluded from external referrers and used to find internal links.
 SITE_HOST = "www.lantern-goods.example"
@@ -69,6 +70,16 @@ def rolling_7day_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.rolling_hits(daily, "section", 7).select("section", "day", "hits", "hits_7d")
 
 
+def traffic_shifts(spark: SparkSession, tables_dir: str, min_days: int = 7, penalty: float = 3.0) -> DataFrame:
+    """(section, first_day, last_day, mean_hits): periods in which a section's daily hits kept one level."""
+    checkpoint_root(spark)
+    rows = timeseries.with_day(log(spark, tables_dir, ["path", "log_date"]))
+    # One row per request path and day, read for the days and for the sections.
+    per_day = catalogue.daily_path_hits(rows).checkpoint(eager=True)
+    daily = catalogue.in_sections(per_day.where("request_path is not null"), tables.site_pages(spark, tables_dir))
+    return levels.traffic_shifts(daily, per_day.select("day").distinct(), min_days, penalty)
+
+
 def traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(hour, hits, mean, std, z) for UTC hours far from the same hour on the previous 28 days."""
     hourly = timeseries.hourly_hits_utc(log(spark, tables_dir, ["status", "bytes", "event_time"], with_time=True))
