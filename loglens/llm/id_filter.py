@@ -1,4 +1,4 @@
-"""A filter of fixed size that drops most rows without a wanted id before costly work on them."""
+"""A filter of bounded size that drops most rows without a wanted id before costly work on them."""
 
 from __future__ import annotations
 
@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 24
+#: A filter has eight bits or more for each id, but at most these (32 MB); then more ids pass by chance.
+MOST_BITS = 1 << 28
 #: Bits of one of Spark's bitmaps.
 BITMAP_BITS = 32768
 
 
 @dataclass
 class IdFilter:
-    """Bits of ids modulo ``BITS`` (2 MB, whatever the number of ids).
+    """Bits of ids modulo their number, which is a power of two.
 
     It lets all wanted ids and null pass, and others by chance; an exact join has to follow.
     """
@@ -25,15 +26,17 @@ class IdFilter:
 
     @classmethod
     def of(cls, ids: DataFrame) -> IdFilter:
-        slot = F.pmod(F.col(ids.columns[0]), F.lit(BITS))
+        """The filter for ``ids``, a stored table of one column, which is read twice."""
+        size = min(MOST_BITS, max(BITMAP_BITS, 1 << (8 * ids.count()).bit_length()))
+        slot = F.pmod(F.col(ids.columns[0]), F.lit(size))
         maps = ids.where(slot.isNotNull()).groupBy(F.floor(slot / BITMAP_BITS).alias("map")).agg(F.bitmap_construct_agg(slot % BITMAP_BITS).alias("bits"))
-        bits = np.zeros(BITS // 8, np.uint8)
-        for number, part in maps.collect():  # at most BITS / BITMAP_BITS rows
+        bits = np.zeros(size // 8, np.uint8)
+        for number, part in maps.collect():  # at most MOST_BITS / BITMAP_BITS rows
             bits[number * BITMAP_BITS // 8 :][: len(part)] = np.frombuffer(part, np.uint8)
         return cls(bits)
 
     def has(self, ids: np.ndarray) -> np.ndarray:
-        slot = ids % BITS
+        slot = ids % (8 * len(self.bits))
         return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
     def apply(self, batch: pa.RecordBatch, wanted: bool = True) -> pa.RecordBatch:
