@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             yield pa.RecordBatch.from_arrays([ids, pa.array(found.sizes), pa.array(_fingerprints(found))], ["doc_id", "n_shingles", "fingerprint"])
 
     sets = stored(rows.mapInArrow(describe, "doc_id long, n_shingles long, fingerprint long"), "shingle_sets")
-    clusters = _clusters(rows, shingle_words, similarity)
+    clusters = _clusters(rows, sets, shingle_words, similarity)
     forest = _verified_links(rows, sets, clusters, shingle_words, similarity)
     groups = connected(forest).select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
     grouped = sets.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
@@ -66,12 +66,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
-def _clusters(rows: DataFrame, shingle_words: int, similarity: Similarity) -> DataFrame:
+def _clusters(rows: DataFrame, sets: DataFrame, shingle_words: int, similarity: Similarity) -> DataFrame:
     """``fingerprint, cluster`` of the sets that share enough prefixes with different sets.
 
     Reading the texts twice costs less than keeping all prefixes.
     """
     enough = similarity.least_shared()
+    # One document speaks for all with its set.  Others that pass by chance are counted too, which only costs time.
+    speakers = stored(sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct_sets")
+    speaks = IdFilter.of(speakers)
 
     def prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Keys and fingerprints; equal sets of a block count once."""
@@ -83,17 +86,15 @@ def _clusters(rows: DataFrame, shingle_words: int, similarity: Similarity) -> Da
         return keys[once[doc]].view(np.int64), fingerprints[doc[once[doc]]]
 
     def all_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, prefixes(texts))], ["key", "fingerprint"])
+        for _, texts in text_blocks(map(speaks.apply, batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(prefixes(texts)[0])], ["key"])
 
-    schema = "key long, fingerprint long"
-    keys = rows.mapInArrow(all_prefixes, schema)
-    shared = keys.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
+    shared = rows.mapInArrow(all_prefixes, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     shared = stored(shared.select("key"), "shared_prefixes")
     maybe = IdFilter.of(shared)  # spares most prefixes, which only one set has, another shuffle
 
     def shared_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches):
+        for _, texts in text_blocks(map(speaks.apply, batches)):
             keys, fingerprints = prefixes(texts)
             passes = maybe.has(keys)
             keys, fingerprints = keys[passes], fingerprints[passes]
@@ -105,7 +106,7 @@ def _clusters(rows: DataFrame, shingle_words: int, similarity: Similarity) -> Da
     # A linked set shares prefixes under several orders; one with fewer of them needs no verification.
     least = F.array(*map(F.lit, enough))
     level = F.shiftright("key", LEVEL_SHIFT).cast("int")
-    found = rows.mapInArrow(shared_prefixes, schema).join(shared, "key", "left_semi")
+    found = rows.mapInArrow(shared_prefixes, "key long, fingerprint long").join(shared, "key", "left_semi")
     found = found.groupBy("fingerprint", level.alias("level")).agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.get(least, F.col("level")))
     found = stored(found.select("fingerprint", F.explode("keys").alias("key")), "prefixes_met")
     first = found.groupBy("key").agg(F.min("fingerprint").alias("first"))
