@@ -1,8 +1,9 @@
 """Near-duplicate groups: documents linked by the Jaccard similarity of their word shingles.
 
 1. Each document becomes a set of shingles; equal sets share a fingerprint and go on as one.
-2. Sets that share prefixes under several of many global orders (:mod:`loglens.llm.shingles`) meet.
-   Their meetings form loose clusters; every link lies within one.
+2. Sets that share prefixes under several of many global orders (:mod:`loglens.llm.shingles`) meet:
+   pair by pair, or all at once where very many share a prefix.  Their meetings form loose clusters;
+   every link lies within one.
 3. A cluster is sorted by set size and cut into blocks of bounded size.  A task compares two
    blocks: pairs that share too few prefixes are ruled out, the others are verified on the
    sets themselves, and pairs that are connected already are skipped.  It returns a spanning
@@ -28,6 +29,8 @@ from loglens.llm.words import mixed
 
 #: Shingles of a block of a cluster, unless one set alone is larger.
 BLOCK_SHINGLES = 400_000
+#: Sets with the same prefix that are paired with each other; more of them meet in one cluster without being paired.
+PAIRED_SETS = 32
 
 
 def _fingerprints(sets: ShingleSets) -> np.ndarray:
@@ -71,19 +74,19 @@ def _clusters(rows: DataFrame, sets: DataFrame, shingle_words: int, similarity:
 
     Reading the texts twice costs less than keeping all prefixes.
     """
-    enough = similarity.least_shared()
     # One document speaks for all with its set.  Others that pass by chance are counted too, which only costs time.
     speakers = stored(sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct_sets")
     speaks = IdFilter.of(speakers)
 
-    def prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and fingerprints; equal sets of a block count once."""
+    def prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys, fingerprints and the keys that a link needs; equal sets of a block count once."""
         found = ShingleSets.of_texts(texts, shingle_words)
-        doc, keys = similarity.prefix_keys(found)
+        doc, keys, least = similarity.prefix_keys(found)
         fingerprints = _fingerprints(found)
         once = np.zeros(len(texts), bool)
         once[np.unique(fingerprints, return_index=True)[1]] = True
-        return keys[once[doc]].view(np.int64), fingerprints[doc[once[doc]]]
+        own = once[doc]
+        return keys[own].view(np.int64), fingerprints[doc[own]], least[own]
 
     def all_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(map(speaks.apply, batches)):
@@ -95,22 +98,27 @@ def _clusters(rows: DataFrame, sets: DataFrame, shingle_words: int, similarity:
 
     def shared_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(map(speaks.apply, batches)):
-            keys, fingerprints = prefixes(texts)
+            keys, fingerprints, least = prefixes(texts)
             passes = maybe.has(keys)
-            keys, fingerprints = keys[passes], fingerprints[passes]
-            levels = np.c_[fingerprints, keys >> LEVEL_SHIFT]
-            _, own, n = np.unique(levels, axis=0, return_inverse=True, return_counts=True)
-            passes = n[own.ravel()] >= np.array(enough)[levels[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[passes]), pa.array(fingerprints[passes])], ["key", "fingerprint"])
+            keys, fingerprints, least = keys[passes], fingerprints[passes], least[passes]
+            _, own, n = np.unique(np.c_[fingerprints, keys >> LEVEL_SHIFT], axis=0, return_inverse=True, return_counts=True)
+            passes = n[own.ravel()] >= least
+            yield pa.RecordBatch.from_arrays([pa.array(x[passes]) for x in (keys, fingerprints, least)], ["key", "fingerprint", "least"])
 
     # A linked set shares prefixes under several orders; one with fewer of them needs no verification.
-    least = F.array(*map(F.lit, enough))
-    level = F.shiftright("key", LEVEL_SHIFT).cast("int")
-    found = rows.mapInArrow(shared_prefixes, "key long, fingerprint long").join(shared, "key", "left_semi")
-    found = found.groupBy("fingerprint", level.alias("level")).agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.get(least, F.col("level")))
-    found = stored(found.select("fingerprint", F.explode("keys").alias("key")), "prefixes_met")
-    first = found.groupBy("key").agg(F.min("fingerprint").alias("first"))
-    meetings = found.join(first, "key").select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
+    level = F.shiftright("key", LEVEL_SHIFT)
+    found = rows.mapInArrow(shared_prefixes, "key long, fingerprint long, least long").join(shared, "key", "left_semi")
+    found = found.groupBy("fingerprint", level.alias("level")).agg(F.collect_set("key").alias("keys"), F.max("least").alias("least"))
+    found = stored(found.where(F.size("keys") >= F.col("least")).select("fingerprint", "least", F.explode("keys").alias("key")), "prefixes_met")
+    first = found.groupBy("key").agg(F.min("fingerprint").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    met = found.join(first, "key")
+    together = met.where(F.col("sets") > PAIRED_SETS).select(F.col("first").alias("src"), F.col("fingerprint").alias("dst"))
+    # Two sets that share no such prefix have to share as many others as a link needs.
+    few = met.where(F.col("sets") <= PAIRED_SETS).groupBy("key").agg(F.collect_list(F.struct("fingerprint", "least")).alias("sets"))
+    few = few.select(level.alias("level"), "sets", F.explode("sets").alias("one")).select("level", "one", F.explode("sets").alias("other"))
+    few = few.where("one.fingerprint < other.fingerprint").groupBy("level", F.col("one.fingerprint").alias("src"), F.col("other.fingerprint").alias("dst"))
+    paired = few.agg(F.count(F.lit(1)).alias("shared"), F.max(F.greatest("one.least", "other.least")).alias("least")).where("shared >= least")
+    meetings = together.union(paired.select("src", "dst"))
     return stored(connected(meetings).select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster")), "clusters")
 
 
@@ -142,9 +150,9 @@ def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shing
             yield pa.RecordBatch.from_arrays([ids, pa.array(_fingerprints(found)), pa.array(parts, pa.binary())], ["doc_id", "fingerprint", "hashes"])
 
     hashes = rows.mapInArrow(to_sets, "doc_id long, fingerprint long, hashes binary").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "fingerprint", "hashes")
-    known = members.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
-    full = known.join(hashes, ["doc_id", "fingerprint"])
-    dealt = full.join(sides, ["cluster", "block"]).select("cluster", "low", "high", "block", "fingerprint", "hashes")
+    # Where a set goes is known before its hashes are joined, so that these are moved no more than needed.
+    known = members.join(sides, ["cluster", "block"]).withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
+    dealt = known.join(hashes, ["doc_id", "fingerprint"]).select("cluster", "low", "high", "block", "fingerprint", "hashes")
     dealt = dealt.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "fingerprint")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

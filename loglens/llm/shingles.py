@@ -97,14 +97,17 @@ class Similarity:
             start = last + 1
         return levels
 
-    def prefix_keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-        """``(document, key)`` of the prefixes by which similar sets find each other.
+    def prefix_keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(document, key, least)`` of the prefixes by which similar sets find each other.
 
-        The key's bits from ``LEVEL_SHIFT`` on are the number of its size level, and two linked sets
-        share at least ``least_shared()[level]`` keys of one level.  Sets that can only link with equal
-        ones have none.
+        The key's bits from ``LEVEL_SHIFT`` on are the number of its size level.  Two linked sets share
+        at least as many keys of one level as the larger ``least`` of the two says.  Sets that can only
+        link with equal ones have none.
+
+        Slices without a shingle agree between sets that have nothing else in common.  They give no key,
+        unless so many of a set's slices are empty that a link could rest on these alone.
         """
-        docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
+        docs, keys, needs = [np.zeros(0, np.int64)], [np.zeros(0, _U)], [np.zeros(0, np.int64)]
         sizes = sets.sizes
         levels = self.levels(int(sizes.max(initial=0))) + self._next_level(int(sizes.max(initial=0)))
         for level, (start, last, orders, agree) in enumerate(levels):
@@ -114,13 +117,13 @@ class Similarity:
             sums = sets.slice_sums(np.full(len(own), orders), own)
             order = np.tile(np.arange(orders, dtype=_U), len(own))
             key = mixed(sums + mixed(order * _U(1 << 32) + _U(start)))
-            docs.append(np.repeat(own, orders))
-            keys.append((key >> _U(64 - LEVEL_SHIFT)) | _U(level << LEVEL_SHIFT))
-        return np.concatenate(docs), np.concatenate(keys)
-
-    def least_shared(self) -> list[int]:
-        """For each size level, how many keys two linked sets share at least."""
-        return [agree for _, _, _, agree in self.levels(1 << 40)]
+            empty = (sums == mixed(np.zeros(1, _U))).reshape(len(own), orders)
+            n_empty = empty.sum(axis=1)
+            given = (~empty | (n_empty >= agree)[:, None]).ravel()
+            docs.append(np.repeat(own, orders)[given])
+            keys.append(((key >> _U(64 - LEVEL_SHIFT)) | _U(level << LEVEL_SHIFT))[given])
+            needs.append(np.repeat(np.maximum(agree - n_empty, 1), orders)[given])
+        return np.concatenate(docs), np.concatenate(keys), np.concatenate(needs)
 
     def _next_level(self, largest: int) -> list[tuple[int, int, int, int]]:
         """The levels above ``largest`` whose sets it can still link with."""

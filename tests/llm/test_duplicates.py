@@ -9,13 +9,14 @@ import pyarrow as pa
 import pytest
 
 from loglens.llm import connected as connected_module
+from loglens.llm import jaccard_join as jaccard_join_module
 from loglens.llm import repeated_passages as repeated_passages_module
 from loglens.llm.blocks import text_blocks
 from loglens.llm.connected import connected
 from loglens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from loglens.llm.jaccard_join import near_duplicate_groups
 from loglens.llm.repeated_passages import without_repeated_passages
-from loglens.llm.shingles import ShingleSets
+from loglens.llm.shingles import ShingleSets, Similarity
 
 SCHEMA = "doc_id long, text string, key int"
 
@@ -62,6 +63,20 @@ def test_groups_are_the_components_of_all_links(spark, size, percent):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
+def test_texts_with_nothing_in_common_share_no_prefix():
+    texts = [" ".join(f"t{i}w{j}" for j in range(250 + i)).encode() for i in range(40)]
+    doc, keys = Similarity(80).prefix_keys(ShingleSets.of_texts(texts, 5))[:2]
+    found = set(zip(doc.tolist(), keys.tolist()))
+    assert len({key for _, key in found}) == len(found) > 0
+
+
+def test_groups_do_not_depend_on_how_many_sets_are_paired(spark, monkeypatch):
+    docs = spark.createDataFrame(documents(), SCHEMA)
+    paired = near_duplicate_groups(docs).collect()
+    monkeypatch.setattr(jaccard_join_module, "PAIRED_SETS", 3)
+    assert Counter(near_duplicate_groups(docs).collect()) == Counter(paired)
+
+
 @pytest.mark.parametrize("task_edges", [1_000_000, 40])
 def test_components_across_tasks(spark, monkeypatch, task_edges):
     monkeypatch.setattr(connected_module, "TASK_EDGES", task_edges)
