@@ -20,6 +20,8 @@ from loglens.sources.scratch import checkpoint_root
 
 #: A word is a run of letters, marks and digits of any script.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+#: Words of searches that every task gets at most; with more, the scores of all texts are shuffled.
+SENT_WORDS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -63,8 +65,8 @@ def search(spark: SparkSession, index_dir: str, searches: DataFrame, k: int = 5)
     ).parquet(f"{index_dir}/places")
     places = places.join(texts.select("batch").distinct(), "batch", "left_semi")
     terms = searches.select("search", F.posexplode(F.split("search", " ")).alias("i", "word"))
-    wanted = terms.select("search", "word").distinct()
-    places = places.join(wanted.select("word").distinct(), "word", "left_semi").drop("batch").checkpoint(eager=True)
+    wanted = terms.select("search", "word").distinct().checkpoint(eager=True)
+    places = places.join(wanted.select("word").distinct(), "word", "left_semi").drop("batch")
 
     n_texts, mean = texts.agg(F.count(F.lit(1)), F.avg("n_words")).first()
     found = places.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("f")).checkpoint(eager=True)
@@ -72,6 +74,10 @@ def search(spark: SparkSession, index_dir: str, searches: DataFrame, k: int = 5)
     rarity = F.log(1 + (F.lit(n_texts) - F.col("d") + 0.5) / (F.col("d") + 0.5))
     weight = 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("n_words") / F.lit(mean or 1.0))
     scored = found.join(spread, "word").join(texts, "file_name").select("word", "file_name", (rarity * weight).alias("part"))
+    # A text's words are in one task, which scores it for every search; only its best texts are shuffled.
+    if wanted.count() <= SENT_WORDS:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given, as few rows can be much work
+        scored, wanted = scored.repartition(tasks, "file_name"), F.broadcast(wanted)
     # Added up in a fixed order, so that equal texts have equal scores.
     parts = F.sort_array(F.collect_list("part"))
     scores = wanted.join(scored, "word").groupBy("search", "file_name").agg(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b).alias("score"))

@@ -55,6 +55,27 @@ def test_answers_equal_a_scan(spark, scratch):
     assert spark.read.parquet(f"{index}/texts").count() == len(texts)
 
 
+def test_only_the_best_texts_of_a_task_are_shuffled(spark, scratch, monkeypatch):
+    """The scores of each search and text are neither shuffled by search and text, nor differ from those that are."""
+    lines = spark.range(60).selectExpr("concat('t', id) AS file_name", "0L AS byte_offset", "concat_ws(' ', 'a', id % 7, id % 3) AS line")
+    index = os.path.join(scratch, "many")
+    search.add_texts(lines, index)
+    asked = spark.createDataFrame([("a",), ("a 1",), ("2 1 a",)], "search string")
+    sent = search.search(spark, index, asked, k=4)
+    plans = []
+    ranking = search.top_k_per_group
+
+    def watched(scores, *args):
+        plans.append(scores._jdf.queryExecution().executedPlan().toString())
+        return ranking(scores, *args)
+
+    monkeypatch.setattr(search, "top_k_per_group", watched)
+    assert Counter(search.search(spark, index, asked, k=4).collect()) == Counter(sent.collect())
+    assert "hashpartitioning(search" not in plans[0]
+    monkeypatch.setattr(search, "SENT_WORDS", 0)
+    assert Counter(search.search(spark, index, asked, k=4).collect()) == Counter(sent.collect())
+
+
 def test_queries_as_typed(spark):
     cases = {
         "/search?q=red+shoes": "red shoes",
