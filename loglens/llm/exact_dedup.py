@@ -38,7 +38,9 @@ def add_to_index(digests: DataFrame, table: str, path: str | None = None) -> Non
     new = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"))
     if spark.catalog.tableExists(table):
         new = new.join(spark.table(table).hint("merge"), "text_sha256", "left_anti")
-    writer = new.repartition(BUCKETS, "text_sha256").write.mode("append").format("parquet")
+    # A bucket's rows go to one task, so there is one file a bucket, however many tasks there are.
+    bucket = F.pmod(F.hash("text_sha256"), F.lit(BUCKETS))
+    writer = new.repartition(bucket).write.mode("append").format("parquet")
     writer = writer.bucketBy(BUCKETS, "text_sha256").sortBy("text_sha256")
     (writer.option("path", path) if path else writer).saveAsTable(table)
 

@@ -3,17 +3,19 @@
 import hashlib
 import random
 import re
+import uuid
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.llm import connected as connected_module
 from loglens.llm import jaccard_join as jaccard_join_module
 from loglens.llm import repeated_passages as repeated_passages_module
 from loglens.llm.blocks import text_blocks
 from loglens.llm.connected import connected
-from loglens.llm.exact_dedup import exact_duplicates, without_exact_duplicates
+from loglens.llm.exact_dedup import BUCKETS, add_to_index, exact_duplicates, text_digest, without_exact_duplicates
 from loglens.llm.jaccard_join import near_duplicate_groups
 from loglens.llm.repeated_passages import without_repeated_passages
 from loglens.llm.shingles import ShingleSets, Similarity
@@ -134,6 +136,16 @@ def cut_by_brute_force(rows, length):
     return expected
 
 
+def test_index_has_one_file_a_bucket_however_many_tasks_write(spark, scratch, monkeypatch):
+    frame = type(spark.range(0))
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, by, *columns: deal(df, 3 * BUCKETS + 1, *columns or [by]))
+    table = f"digests_{uuid.uuid4().hex}"
+    add_to_index(spark.range(2000).select(F.col("id").alias("doc_id"), text_digest(F.col("id").cast("string")).alias("text_sha256")), table, f"{scratch}/index")
+    assert spark.table(table).count() == 2000
+    assert len(spark.table(table).inputFiles()) <= BUCKETS
+
+
 def test_words_of_passages_that_an_earlier_document_has_go(spark):
     rows, length = documents(), 13
     expected = cut_by_brute_force(rows, length)
