@@ -20,11 +20,14 @@ class BitRank:
 
 
 class FMIndex:
-    """Finds patterns of up to ``depth`` symbols in ``text`` (integers above 0; 0 ends a sequence)."""
+    """Finds where patterns of up to ``depth`` symbols of ``text`` stand in it (integers above 0; 0 ends a sequence)."""
 
     def __init__(self, text: np.ndarray, depth: int):
         n = len(text)
+        self.text = text
         self.suffixes = self._sorted_suffixes(text, depth)
+        self.place = np.empty(n, np.int64)  # of each suffix in their order
+        self.place[self.suffixes] = np.arange(n)
         last = text[self.suffixes - 1]  # the symbol before each suffix
         self.first = np.r_[0, np.cumsum(np.bincount(text))]  # suffixes that start with a smaller symbol
         self.levels: list[tuple[BitRank, int]] = []
@@ -32,37 +35,48 @@ class FMIndex:
             bits = (last >> shift) & 1 > 0
             self.levels.append((BitRank(bits), n - int(bits.sum())))
             last = np.r_[last[~bits], last[bits]]
+        symbols = np.arange(len(self.first) - 1)
+        self.shift = self.first[:-1] - self._descend(symbols, np.zeros_like(symbols))[0]  # from the last level to suffixes
 
     @staticmethod
     def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-        """Suffixes in order of their first ``depth`` symbols (at least), by doubling the compared length."""
+        """Suffixes in order of their first ``depth`` symbols (at least), by comparing ranks of ever longer pieces."""
         rank, length, n = text.astype(np.int64), 1, len(text)
         while True:
-            after = np.zeros(n, np.int64)
-            after[: n - length] = rank[length:] + 1
-            key = rank * (int(after.max(initial=0)) + 1) + after
-            order = np.argsort(key, kind="stable")
-            length *= 2
+            bits = (int(rank.max(initial=0)) + 1).bit_length()
+            pieces = max(2, 63 // bits)  # as many as fit in a number
+            key = rank + 1
+            for k in range(1, pieces):
+                key <<= bits
+                key[: max(0, n - k * length)] += rank[k * length :] + 1
+            order = np.argsort(key)
+            length *= pieces
             if length >= depth:
                 return order
             sorted_keys = key[order]
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(np.r_[0, sorted_keys[1:] != sorted_keys[:-1]])
 
-    def _before(self, symbol: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
-        """How often each symbol stands before the first ``end`` suffixes, for each of ``ends``."""
-        places = [np.zeros_like(symbol), *ends]
+    def _descend(self, symbol: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
+        """Where places lead to on the last level, each on the way of its symbol."""
         for level, (bits, zeros) in enumerate(self.levels):
             one = (symbol >> (len(self.levels) - 1 - level)) & 1 > 0
             counts = [bits.ones(place) for place in places]
             places = [np.where(one, zeros + ones, place - ones) for place, ones in zip(places, counts)]
-        return [place - places[0] for place in places[1:]]
+        return list(places)
 
-    def find(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that begin with ``text[start : start + length]``, for each start."""
-        symbol = text[starts + length - 1]
+    def find(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The range of suffixes that begin with the ``length`` symbols of the text from each start on."""
+        symbol = self.text[starts + length - 1]
         low, high = self.first[symbol], self.first[symbol + 1]
+        left = np.arange(len(starts))
+        own = self.place[starts]
+        found_low, found_high = own.copy(), own + 1
         for k in range(length - 2, -1, -1):
-            symbol = text[starts + k]
-            low, high = (self.first[symbol] + n for n in self._before(symbol, low, high))
-        return low, high
+            # The patterns stand in the text, so a range of one suffix can only lead to the pattern's own.
+            several = high - low > 1
+            left, low, high = left[several], low[several], high[several]
+            symbol = self.text[starts[left] + k]
+            low, high = (self.shift[symbol] + place for place in self._descend(symbol, low, high))
+        found_low[left], found_high[left] = low, high
+        return found_low, found_high

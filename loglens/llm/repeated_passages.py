@@ -45,10 +45,13 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     ranked = np.zeros(len(hashes), np.uint64)
     ranked[at] = value
     runs = np.flatnonzero(words.doc[: max(0, len(hashes) - length + 1)] == words.doc[length - 1 :])
-    best, least = runs.copy(), ranked[runs]
+    n = max(0, len(hashes) - length + 1)
+    least, offset = ranked[:n].copy(), np.zeros(n, np.int32)
     for k in range(1, length - ANCHOR_WORDS + 1):
-        smaller = ranked[runs + k] < least
-        best[smaller], least[smaller] = runs[smaller] + k, ranked[runs + k][smaller]
+        later = ranked[k : n + k]
+        np.copyto(offset, k, where=later < least)
+        np.minimum(least, later, out=least)
+    best = runs + offset[runs]
     first = np.flatnonzero(np.r_[True, best[1:] != best[:-1]][: len(best)])
     last = np.r_[first[1:], len(runs)][: len(first)] - 1
     return ranked[best[first]].view(np.int64), runs[first], runs[last] + length, hashes
@@ -170,7 +173,8 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 def first_documents(texts: list[np.ndarray], first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every run of ``length`` words: its text, its place there, and the smallest ``first`` of all texts that have it."""
     sizes = np.array([len(t) for t in texts])
-    flat = np.concatenate([x for t in texts for x in (t, np.zeros(1, np.uint32))])
+    end = np.zeros(1, np.uint32)
+    flat = np.concatenate([x for t in texts for x in (t, end)])
     symbols = np.unique(flat, return_inverse=True)[1].astype(np.int64) + 1
     bounds = np.r_[0, np.cumsum(sizes + 1)]
     symbols[bounds[1:] - 1] = 0
@@ -181,8 +185,8 @@ def first_documents(texts: list[np.ndarray], first: np.ndarray, length: int) ->
     index = FMIndex(symbols, length)
     starts = bounds[owner] + offset
     _, run, same = np.unique(RangeHashes(symbols)(starts, starts + length), return_index=True, return_inverse=True)
-    low, high = index.find(symbols, starts[run], length)  # each distinct run once
-    documents = np.r_[first[np.searchsorted(bounds, index.suffixes, "right") - 1], LAST]
+    low, high = index.find(starts[run], length)  # each distinct run once
+    documents = np.r_[np.repeat(first, sizes + 1)[index.suffixes], LAST]
     ranges, back = np.unique(low, return_inverse=True)
     ends = np.zeros(len(ranges), np.int64)
     ends[back] = high
