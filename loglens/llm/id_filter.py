@@ -41,6 +41,8 @@ class IdFilter:
 
     def apply(self, batch: pa.RecordBatch, wanted: bool = True) -> pa.RecordBatch:
         """The rows of ``batch`` whose first column, an id, may be wanted, or else all others."""
-        ids = batch.column(0)
-        passes = self.has(ids.fill_null(0).to_numpy(zero_copy_only=False)) | ids.is_null().to_numpy(zero_copy_only=False)
-        return batch.filter(pa.array(passes == wanted))
+        return batch.filter(pa.array(self.passes(batch.column(0)) == wanted))
+
+    def passes(self, ids: pa.Array) -> np.ndarray:
+        """Which of ``ids`` may be wanted; null ones may."""
+        return self.has(ids.fill_null(0).to_numpy(zero_copy_only=False)) | ids.is_null().to_numpy(zero_copy_only=False)

@@ -14,6 +14,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ from loglens.llm.shingles import LEVEL_SHIFT, ShingleSets, Similarity
 from loglens.llm.stored import stored
 from loglens.llm.words import mixed
 
+#: Text bytes that become sets at once, unless one text alone is longer.  That takes some thirty times as much memory.
+SET_BYTES = 500_000
+#: Parts into which prefixes are dealt to find those that several sets have: at least these, and one for so many shingles.
+PREFIX_PARTS, PART_SHINGLES = 1024, 250_000
 #: Shingles of a block of a cluster, unless one set alone is larger.
 BLOCK_SHINGLES = 400_000
 #: Sets with the same prefix that are paired with each other; more of them meet in one cluster without being paired.
@@ -43,6 +49,14 @@ def _fingerprints(sets: ShingleSets) -> np.ndarray:
     return np.where(sets.sizes > 0, value.view(np.int64), 0)
 
 
+def _wanted_blocks(batches: Iterable[pa.RecordBatch], wanted: IdFilter) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids and texts of the rows that ``wanted`` lets pass, in small blocks and without a second copy of a batch."""
+    for ids, texts in text_blocks(batches, SET_BYTES):
+        passes = wanted.passes(ids)
+        if passes.any():
+            yield ids.filter(pa.array(passes)), [text for text, own in zip(texts, passes) if own]
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -55,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_blocks(batches):
+        for ids, texts in text_blocks(batches, SET_BYTES):
             found = ShingleSets.of_texts(texts, shingle_words)
             yield pa.RecordBatch.from_arrays([ids, pa.array(found.sizes), pa.array(_fingerprints(found))], ["doc_id", "n_shingles", "fingerprint"])
 
@@ -77,6 +91,7 @@ def _clusters(rows: DataFrame, sets: DataFrame, shingle_words: int, similarity:
     # One document speaks for all with its set.  Others that pass by chance are counted too, which only costs time.
     speakers = stored(sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct_sets")
     speaks = IdFilter.of(speakers)
+    parts = max(PREFIX_PARTS, (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES)
 
     def prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keys, fingerprints and the keys that a link needs; equal sets of a block count once."""
@@ -89,15 +104,16 @@ def _clusters(rows: DataFrame, sets: DataFrame, shingle_words: int, similarity:
         return keys[own].view(np.int64), fingerprints[doc[own]], least[own]
 
     def all_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(map(speaks.apply, batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(prefixes(texts)[0])], ["key"])
+        for _, texts in _wanted_blocks(batches, speaks):
+            yield _dealt_keys(prefixes(texts)[0], parts)
 
-    shared = rows.mapInArrow(all_prefixes, "key long").groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    shared = stored(shared.select("key"), "shared_prefixes")
+    # Most prefixes are one set's own: packed, they take a fraction of the memory that a row for each would.
+    dealt = rows.mapInArrow(all_prefixes, "part long, keys binary").repartition("part").sortWithinPartitions("part")
+    shared = stored(dealt.mapInArrow(_repeated_keys, "key long"), "shared_prefixes")
     maybe = IdFilter.of(shared)  # spares most prefixes, which only one set has, another shuffle
 
     def shared_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(map(speaks.apply, batches)):
+        for _, texts in _wanted_blocks(batches, speaks):
             keys, fingerprints, least = prefixes(texts)
             passes = maybe.has(keys)
             keys, fingerprints, least = keys[passes], fingerprints[passes], least[passes]
@@ -122,6 +138,26 @@ def _clusters(rows: DataFrame, sets: DataFrame, shingle_words: int, similarity:
     return stored(connected(meetings).select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster")), "clusters")
 
 
+def _dealt_keys(keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """``part, keys``: the keys packed by their remainder modulo ``parts``; of equal ones two stay, which show that it is shared."""
+    keys = np.sort(keys)
+    keys = keys[np.r_[np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2]]]
+    part = keys % parts
+    order = np.argsort(part, kind="stable")
+    own, first = np.unique(part[order], return_index=True)
+    places = np.r_[first, len(keys)].astype(np.int32) * np.int32(8)
+    packed = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(places), pa.py_buffer(keys[order])])
+    return pa.RecordBatch.from_arrays([pa.array(own), packed], ["part", "keys"])
+
+
+def _repeated_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key``: those that occur more than once, from rows of :func:`_dealt_keys` in the order of their parts."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, own in groupby(rows, itemgetter(0)):
+        keys = np.sort(np.frombuffer(b"".join(packed for _, packed in own), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys[1:][keys[1:] == keys[:-1]]))], ["key"])
+
+
 def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, similarity: Similarity) -> DataFrame:
     """``src, dst``: links between sets that connect all linked sets of each cluster."""
     members = sets.join(clusters, "fingerprint").groupBy("cluster", "fingerprint", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
@@ -144,7 +180,7 @@ def _verified_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, shing
     wanted = IdFilter.of(members.select("doc_id"))
 
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_blocks(wanted.apply(batch) for batch in batches):
+        for ids, texts in _wanted_blocks(batches, wanted):
             found = ShingleSets.of_texts(texts, shingle_words)
             parts = [found.hashes[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:])]
             yield pa.RecordBatch.from_arrays([ids, pa.array(_fingerprints(found)), pa.array(parts, pa.binary())], ["doc_id", "fingerprint", "hashes"])

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import uuid
 from collections import Counter
 
@@ -79,6 +80,29 @@ def test_groups_do_not_depend_on_how_many_sets_are_paired(spark, monkeypatch):
     assert Counter(near_duplicate_groups(docs).collect()) == Counter(paired)
 
 
+def test_texts_become_sets_in_little_memory(spark, monkeypatch):
+    frame, steps = type(spark.range(0)), []
+    run = frame.mapInArrow
+
+    def noted(df, step, schema, *more):
+        if "text" in df.columns:
+            steps.append(step)
+        return run(df, step, schema, *more)
+
+    monkeypatch.setattr(frame, "mapInArrow", noted)
+    near_duplicate_groups(spark.createDataFrame(documents(), SCHEMA)).count()
+    texts = [" ".join(f"t{i}w{j}" for j in range(500)).encode() for i in range(1200)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1] * len(texts)), pa.array(texts)], ["doc_id", "text"])
+    assert len(steps) == 4 and batch.nbytes > 4_000_000
+    for step in steps:
+        tracemalloc.start()
+        for _ in step([batch]):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 30_000_000
+
+
 @pytest.mark.parametrize("task_edges", [1_000_000, 40])
 def test_components_across_tasks(spark, monkeypatch, task_edges):
     monkeypatch.setattr(connected_module, "TASK_EDGES", task_edges)
